@@ -61,24 +61,28 @@ def catalog_segments(catalog: DataFrame, as_of: int) -> DataFrame:
 # ---------------------------------------------------------------- action log
 def action_interactions(action_log: DataFrame, catalog: DataFrame, as_of: int, code: int = 1,
                         keyed_by: str = "pak_id", segment_rule: str = "category",
-                        segments: tuple[str, ...] | None = None) -> DataFrame:
+                        segments: tuple[str, ...] | None = None, history_bound: bool = True,
+                        keep_day: bool = False) -> DataFrame:
     """Action-log history up to ``as_of`` with one action code, joined to the catalog snapshot.
 
     ``keyed_by='pak_id'`` keys items by package id (daily job); ``'app_name'``
     keys them by display name, so apps sharing a name merge (exploratory jobs).
     ``segment_rule`` is ``'category'`` (app/game) or ``'legacy'`` (store/game).
-    Every matching (log row, snapshot row) pair is one event.
+    Every matching (log row, snapshot row) pair is one event.  With
+    ``history_bound=False`` every log partition is read (monitoring jobs);
+    ``keep_day`` keeps the log's ``stat_date`` as a fifth column.
     """
     if keyed_by not in ("pak_id", "app_name"):
         raise ValueError("keyed_by must be 'pak_id' or 'app_name'")
     rule = {"category": category_segment, "legacy": legacy_segment}.get(segment_rule)
     if rule is None:
         raise ValueError("segment_rule must be 'category' or 'legacy'")
-    log = (scan_history(action_log, as_of)
+    log = scan_history(action_log, as_of) if history_bound else action_log
+    log = (log
            .where((F.col("oper_event") == F.lit(int(code)))
                   & F.col("imei").isNotNull() & (F.col("imei") != "")
                   & F.col("pak_id").isNotNull() & F.col("oper_time").isNotNull())
-           .select("imei", "pak_id", "oper_time"))
+           .select("imei", "pak_id", "oper_time", "stat_date"))
     snap = (scan_snapshot(catalog, as_of)
             .select("pak_id", "app_name", rule(F.col("app_category_id")).alias("segment"))
             .where(F.col("segment").isNotNull()))
@@ -86,9 +90,10 @@ def action_interactions(action_log: DataFrame, catalog: DataFrame, as_of: int, c
         snap = snap.where(F.col("segment").isin(*segments))
     if keyed_by == "app_name":
         snap = snap.where(F.col("app_name").isNotNull())
-    events = log.join(snap, "pak_id")
-    return events.select(F.col("imei").alias("user"), F.col(keyed_by).alias("item"),
-                         F.col("oper_time").alias("ts"), "segment")
+    events = log.join(snap.drop("stat_date"), "pak_id")
+    cols = [F.col("imei").alias("user"), F.col(keyed_by).alias("item"),
+            F.col("oper_time").alias("ts"), "segment"]
+    return events.select(*cols, *(["stat_date"] if keep_day else []))
 
 
 # ---------------------------------------------------------------- client event log

@@ -233,3 +233,88 @@ def neighbor_lists(ranked: DataFrame, by: Sequence[str] = (), item: str = "item"
             .agg(F.array_sort(F.collect_list(F.struct("rank", "neighbor", "score"))).alias("_n"))
             .select(*by, item, F.transform("_n", lambda x: F.struct(
                 x["neighbor"].alias("neighbor"), x["score"].alias("score"))).alias("neighbors")))
+
+
+def _cell_assigner(centers, probes: int, key: str, vector: str):
+    """Pandas function: the ``probes`` nearest k-means cells of each unit vector, nearest first."""
+
+    def assign(batches):
+        import numpy as np
+
+        c = np.asarray(centers, dtype=np.float64)
+        c_sq = (c * c).sum(axis=1)
+        p = min(probes, len(c))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            u = np.stack([np.asarray(x, dtype=np.float64) for x in pdf["_u"]])
+            # Squared Euclidean distance up to the constant |u|^2 = 1.
+            d = c_sq[None, :] - 2.0 * (u @ c.T)
+            near = np.argsort(d, axis=1, kind="stable")[:, :p]
+            out = pdf[[key, vector]].copy()
+            out["cells"] = [row.tolist() for row in near.astype(np.int32)]
+            yield out
+
+    return assign
+
+
+def approximate_top_k(vectors: DataFrame, k: int = 10, key: str = "item", vector: str = "vector",
+                      cells: int | None = None, probes: int = 3, seed: int = 17,
+                      max_iter: int = 20) -> DataFrame:
+    """Approximate ``k`` nearest cosine neighbours by an inverted-file search.
+
+    Unit vectors are clustered with MLlib k-means into ``cells`` cells (about
+    the square root of the row count by default); every vector is a candidate
+    in its nearest cell and a query in its ``probes`` nearest cells, and the
+    probed cells are scored exactly by :func:`score_blocks`.  Work per item is
+    about ``probes * n / cells`` cosines instead of ``n``.  Only the centroids
+    (``cells`` x dimension doubles, bounded by the cell count) reach the
+    driver and the tasks.  Scores are exact cosines; only recall is traded.
+
+    Input: usable vectors ``(key, vector)``; zero vectors are skipped.
+    Output: ``(item, rank, neighbor, score)``.
+    """
+    import math
+
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    from itemsim.functions.vectors import vector_normalize
+
+    if k <= 0 or probes <= 0:
+        raise ValueError("k and probes must be positive")
+    unit = (vectors.select(F.col(key).cast("string").alias(key), vector,
+                           vector_normalize(F.col(vector)).alias("_u"))
+            .where(F.col("_u").isNotNull()))
+    unit = unit.persist()
+    try:
+        n = unit.count()
+        if n == 0:
+            return vectors.sparkSession.createDataFrame(
+                [], "item string, rank int, neighbor string, score double")
+        n_cells = cells or max(1, int(math.sqrt(n)))
+        n_cells = min(n_cells, n)
+        model = KMeans(k=n_cells, seed=seed, maxIter=max_iter, featuresCol="_f",
+                       initMode="k-means||").fit(unit.select(array_to_vector("_u").alias("_f")))
+        centers = [list(map(float, c)) for c in model.clusterCenters()]
+        schema = T.StructType([T.StructField(key, T.StringType()), vectors.schema[vector],
+                               T.StructField("cells", T.ArrayType(T.IntegerType()))])
+        assigned = unit.mapInPandas(_cell_assigner(centers, probes, key, vector), schema)
+        assigned = assigned.checkpoint(eager=True) if _has_checkpoint_dir(vectors) else assigned
+        candidates = assigned.select(F.col("cells")[0].alias("cell"), key, vector)
+        queries = assigned.select(F.explode("cells").alias("cell"), key, vector)
+        scored = score_blocks(queries, candidates, k, ["cell"], key, None, vector, True)
+        w = Window.partitionBy("item").orderBy(F.col("rank_key").desc(), F.col("neighbor").asc())
+        return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= int(k))
+                .select("item", F.col("rank").cast("int").alias("rank"), "neighbor", "score"))
+    finally:
+        unit.unpersist()
+
+
+def _has_checkpoint_dir(df: DataFrame) -> bool:
+    from itemsim.session import checkpoint_root
+    try:
+        checkpoint_root(df.sparkSession)
+        return True
+    except RuntimeError:
+        return False

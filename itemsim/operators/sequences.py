@@ -72,7 +72,7 @@ def item_coverage(interactions: DataFrame, min_count: int = 5, by: Sequence[str]
 def filter_frequent_items(interactions: DataFrame, n: int, by: Sequence[str] = ("segment",)) -> DataFrame:
     """Events whose item occurs strictly more than ``n`` times in its group (repeats count)."""
     frequent = item_counts(interactions, by).where(F.col("count") > int(n)).select(*by, "item")
-    return interactions.join(frequent, [*by, "item"], "left_semi")
+    return interactions.join(frequent, [*by, "item"], "left_semi").select(*interactions.columns)
 
 
 def in_vocabulary_events(interactions: DataFrame, vocabulary: DataFrame,

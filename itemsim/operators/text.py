@@ -46,6 +46,18 @@ def text_documents(tagged_text: DataFrame, catalog: DataFrame | None = None,
                                           F.count(F.lit(1)).alias("copies"))
 
 
+def catalog_descriptions(tagged_text: DataFrame, catalog: DataFrame, as_of: int) -> DataFrame:
+    """Descriptions with the display name of their app: ``(pak_id, app_name, pos_text)``.
+
+    Inner join on ``pak_id`` (exact text) with the catalog snapshot; every
+    matching pair is one row, NULL texts and NULL names are left out.
+    """
+    names = scan_snapshot(catalog, as_of).where(F.col("app_name").isNotNull()).select(
+        "pak_id", "app_name")
+    return (tagged_text.where(F.col("pos_text").isNotNull()).select("pak_id", "pos_text")
+            .join(names, "pak_id").select("pak_id", "app_name", "pos_text"))
+
+
 def expand_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
     """Repeats every row ``copies`` times (restores repeated input rows in outputs)."""
     return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(copies).cast("int")))).drop(

@@ -13,13 +13,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs keep stream progress and lineage cuts there.  The folder must be on
     storage every executor can reach, so it is never invented here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not root:
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for "
             "checkpoints (for example on HDFS or object storage)"
         )
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

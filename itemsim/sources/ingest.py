@@ -67,7 +67,7 @@ def ingest(spark: SparkSession, source: str, declared: T.StructType, problem: Co
                          .option("partitionOverwriteMode", "dynamic").partitionBy(date_col))
     writer(raw.where(F.col("reason").isNull()).drop("reason")).parquet(output)
     writer(raw.where(F.col("reason").isNotNull())).parquet(quarantine)
-    return spark.read.parquet(output).select(*declared.fieldNames())
+    return spark.read.schema(declared).parquet(output).select(*declared.fieldNames())
 
 
 def ingest_action_log(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:

@@ -21,8 +21,9 @@ def _session() -> SparkSession:
              .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
              .config("spark.driver.memory", "4g")
              .getOrCreate())
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    sc = spark.sparkContext
+    if not (sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()):
+        sc.setCheckpointDir(f"{scratch}/checkpoints")
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
