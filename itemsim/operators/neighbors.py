@@ -168,7 +168,9 @@ def score_blocks(queries: DataFrame, candidates: DataFrame | None = None, k: int
     cn = c.groupBy(*gcols).agg(_blocks_per_group(F.count(F.lit(1)), par, max_block_rows,
                                                  min_block_rows).alias("_bc"))
     sizes = qn.join(cn, gcols)
-    h = lambda col, n: F.pmod(F.xxhash64(col), n).cast("int")
+    def h(col: Column, n: Column) -> Column:
+        return F.pmod(F.xxhash64(col), n).cast("int")
+
     qb = (q.join(sizes, gcols)
           .withColumn("_qb", h(F.col("_key"), F.col("_bq")))
           .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("_bc") - 1)))

@@ -63,8 +63,10 @@ def ingest(spark: SparkSession, source: str, declared: T.StructType, problem: Co
     unusable ones (with ``reason``) to ``quarantine``; returns the clean table."""
     check_schema(spark.read.parquet(source).schema, declared)
     raw = spark.read.schema(declared).parquet(source).withColumn("reason", problem)
-    writer = lambda df: (df.write.mode("overwrite")
-                         .option("partitionOverwriteMode", "dynamic").partitionBy(date_col))
+    def writer(df: DataFrame):
+        return (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy(date_col))
+
     writer(raw.where(F.col("reason").isNull()).drop("reason")).parquet(output)
     writer(raw.where(F.col("reason").isNotNull())).parquet(quarantine)
     return spark.read.schema(declared).parquet(output).select(*declared.fieldNames())

@@ -202,8 +202,9 @@ def stream_daily_install_counts(spark: SparkSession, source: str, application: D
     events = install_events_stream(read_log_stream(spark, source, EVENT_LOG_SCHEMA,
                                                    max_files_per_trigger),
                                    application, package_map, as_of, keep_day=True)
-    partial = lambda df: df.groupBy("stat_date", "segment", "packageid", "user").agg(
-        F.count(F.lit(1)).alias("n"))
+    def partial(df: DataFrame) -> DataFrame:
+        return df.groupBy("stat_date", "segment", "packageid", "user").agg(F.count(F.lit(1)).alias("n"))
+
     run_stream(events, sink, checkpoint, partial)
     parts = _read_sink(spark, sink, INSTALL_PARTIAL_SCHEMA)
     return parts.groupBy("stat_date", "segment", "packageid").agg(
