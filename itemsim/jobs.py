@@ -8,9 +8,9 @@ production settings of the store's similarity jobs: the daily run for
 ``AS_OF``, an eight-day window (``days = 7``), ten neighbours, minimum count 5
 and 100-dimensional embeddings.
 
-Jobs that publish (daily tables, ingestion, persisted embeddings, streams)
-write below the session's warehouse folder (tables) or ``spark.checkpoint.dir``
-(stream progress) at locations fixed per job and input, so a rerun for the
+Jobs that publish (daily tables, ingestion, persisted embeddings) write below
+the session's warehouse folder, and streams keep their sink and progress below
+``spark.checkpoint.dir``, at locations fixed per job and input, so a rerun for the
 same day replaces that day and a restarted stream resumes where it stopped.
 They return what they wrote, read back.
 """
@@ -634,8 +634,13 @@ def _stream_source(folder: str, name: str) -> str:
 
 
 def _stream_locations(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
-    tag = _tag(folder)
-    return (f"{warehouse_root(spark)}/{name}_{tag}", f"{checkpoint_root(spark)}/streams/{name}_{tag}")
+    """Sink and progress folders of a stream, kept side by side under the checkpoint root.
+
+    They must live and go together: progress without its sink would skip files
+    whose output is gone.
+    """
+    base = f"{checkpoint_root(spark)}/streams/{name}_{_tag(folder)}"
+    return f"{base}/sink", f"{base}/progress"
 
 
 def _dims(spark: SparkSession, folder: str, as_of: int) -> tuple[DataFrame, DataFrame]:

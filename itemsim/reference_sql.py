@@ -175,7 +175,7 @@ both_ways AS (
   SELECT segment, a AS center, b AS context, CASE o {fw} END AS w FROM pairs
   UNION ALL
   SELECT segment, b AS center, a AS context, CASE o {bw} END AS w FROM pairs)
-SELECT segment, center, context, sum(w) AS weight, count(*) AS pair_count
+SELECT segment, center, context, CAST(sum(w) AS DOUBLE) AS weight, count(*) AS pair_count
 FROM both_ways GROUP BY segment, center, context"""
 
 
@@ -219,11 +219,11 @@ WHERE coalesce(trim(umid), '') <> '' AND coalesce(trim(event_name), '') <> ''
 
 # ---------------------------------------------------------------- descriptions and word graphs
 _TOKENS = """list_filter(list_transform(string_split(pos_text, ' '),
-                 p -> string_split(regexp_replace(p, '_+$', ''), '_')), a -> len(a) = 2)"""
+                 lambda p: string_split(regexp_replace(p, '_+$', ''), '_')), lambda a: len(a) = 2)"""
 PARSED_TAGGED_TEXT_SQL = f"""
-SELECT pak_id, list_transform(t, x -> x[1]) AS words, list_transform(t, x -> x[2]) AS tags
+SELECT pak_id, list_transform(t, lambda x: x[1]) AS words, list_transform(t, lambda x: x[2]) AS tags
 FROM (SELECT pak_id, {_TOKENS} AS t FROM tagged_text WHERE pos_text IS NOT NULL)"""
-_NOUNS = f"list_transform(list_filter({_TOKENS}, x -> x[2] IN ('NN', 'NNS')), x -> x[1])"
+_NOUNS = f"list_transform(list_filter({_TOKENS}, lambda x: x[2] IN ('NN', 'NNS')), lambda x: x[1])"
 DESCRIPTION_NOUNS_SQL = f"SELECT pak_id, {_NOUNS} AS nouns FROM tagged_text WHERE pos_text IS NOT NULL"
 _IDF = f"""
 SELECT word, df, ln(n::DOUBLE / (1 + df)) AS idf
@@ -238,7 +238,7 @@ def _graph(titled: bool) -> str:
     """CTEs ``docs(d, pak_id, nouns, title)`` and ``edges(d, pak_id, src, dst)``, one doc per row."""
     if titled:
         docs = f"""SELECT row_number() OVER () AS d, t.pak_id, {_NOUNS.replace('pos_text', 't.pos_text')} AS nouns,
-                 list_filter(string_split(c.app_name, ' '), x -> x <> '') AS title
+                 list_filter(string_split(c.app_name, ' '), lambda x: x <> '') AS title
           FROM tagged_text t JOIN app_catalog c ON t.pak_id = c.pak_id
           WHERE c.stat_date = {AS_OF} AND t.pos_text IS NOT NULL AND c.app_name IS NOT NULL"""
         clique = """
@@ -305,7 +305,7 @@ MIXED_EDGE_WEIGHTS_SQL = _weights(True, f"0.25 * (({_UNIFORM}) + ({_POSITION}) +
 
 # ---------------------------------------------------------------- item vectors and neighbours
 _VALID_VECTOR = "vector IS NOT NULL AND len(vector) = 32 AND list_count(vector) = 32"
-_FINITE = "NOT list_bool_or(list_transform(vector, x -> isnan(x) OR isinf(x)))"
+_FINITE = "NOT list_bool_or(list_transform(vector, lambda x: isnan(x) OR isinf(x)))"
 _USABLE_ITEM_VECTORS = f"""
 SELECT pak_id, min(vector) AS vector, sqrt(list_dot_product(min(vector)::DOUBLE[], min(vector)::DOUBLE[])) AS norm
 FROM (SELECT DISTINCT pak_id, vector FROM item_vectors WHERE {_VALID_VECTOR} AND {_FINITE})
@@ -369,7 +369,7 @@ SELECT i.pak_id, v.vector FROM (SELECT DISTINCT pak_id FROM app_catalog
                                 WHERE stat_date = {AS_OF} AND pak_id IS NOT NULL) i
 LEFT JOIN ({_USABLE_ITEM_VECTORS}) v ON i.pak_id = v.pak_id"""
 NORMALIZED_ITEM_VECTORS_SQL = f"""
-SELECT pak_id, CASE WHEN norm > 0 THEN list_transform(vector, x -> x::DOUBLE / norm) END AS unit
+SELECT pak_id, CASE WHEN norm > 0 THEN list_transform(vector, lambda x: x::DOUBLE / norm) END AS unit
 FROM ({_USABLE_ITEM_VECTORS})"""
 ITEM_VECTOR_SUMMARY_SQL = f"""
 SELECT pak_id, list_sum(vector::DOUBLE[]) AS component_sum,
