@@ -125,26 +125,31 @@ def token_vocabulary(docs: DataFrame, tokens: str = "words", min_count: int = 5,
 
 
 # ---------------------------------------------------------------- word graphs
+# Words never contain the single space they were split at, so a directed link
+# is kept as the text "src dst": array_distinct then works on a hash set of
+# strings instead of comparing every pair of structs.
+_LINK = " "
+
+
+def _link(a: Column, b: Column) -> Column:
+    return F.concat(a, F.lit(_LINK), b)
+
+
 def _window_pairs(seq: Column, window: int) -> Column:
-    """All (a, b) with b at most ``window - 1`` positions after a, as an array of structs."""
+    """Links ``"a b"`` and ``"b a"`` of all different a, b at most ``window - 1`` positions apart."""
     reach = window - 1
     pairs = F.flatten(F.transform(
         F.sequence(F.lit(0), F.size(seq) - 2),
-        lambda i: F.transform(F.slice(seq, i + 2, reach),
-                              lambda x: F.struct(F.get(seq, i).alias("src"), x.alias("dst")))))
-    return F.when(F.size(seq) >= 2, pairs).otherwise(
-        F.array().cast("array<struct<src:string,dst:string>>"))
-
-
-def _both_ways(pairs: Column) -> Column:
-    back = F.transform(pairs, lambda p: F.struct(p["dst"].alias("src"), p["src"].alias("dst")))
-    return F.filter(F.concat(pairs, back), lambda p: p["src"] != p["dst"])
+        lambda i: F.flatten(F.transform(
+            F.filter(F.slice(seq, i + 2, reach), lambda x: x != F.get(seq, i)),
+            lambda x: F.array(_link(F.get(seq, i), x), _link(x, F.get(seq, i)))))))
+    return F.when(F.size(seq) >= 2, pairs).otherwise(F.array().cast("array<string>"))
 
 
 def _clique(words: Column) -> Column:
     uniq = F.array_distinct(words)
-    return F.filter(F.flatten(F.transform(uniq, lambda a: F.transform(
-        uniq, lambda b: F.struct(a.alias("src"), b.alias("dst"))))), lambda p: p["src"] != p["dst"])
+    return F.flatten(F.transform(uniq, lambda a: F.transform(
+        F.filter(uniq, lambda b: b != a), lambda b: _link(a, b))))
 
 
 def edge_arrays(docs: DataFrame, window: int = 5, tokens: str = "nouns",
@@ -154,18 +159,21 @@ def edge_arrays(docs: DataFrame, window: int = 5, tokens: str = "nouns",
     Two different tokens are linked when some occurrences are at most
     ``window - 1`` positions apart; with ``title``, every two different title
     words are linked too.  Both directions are listed, each pair once.
+    Tokens must not contain a space (they are the pieces of space-split text).
     """
     if window < 2:
         raise ValueError("window must be >= 2")
     col = docs.schema[tokens].dataType
     if isinstance(col.elementType, ArrayType):
         # Several sentences: windows never cross a sentence boundary.
-        e = _both_ways(F.flatten(F.transform(F.col(tokens), lambda s: _window_pairs(s, window))))
+        e = F.flatten(F.transform(F.col(tokens), lambda s: _window_pairs(s, window)))
     else:
-        e = _both_ways(_window_pairs(F.col(tokens), window))
+        e = _window_pairs(F.col(tokens), window)
     if title is not None:
         e = F.concat(e, _clique(F.col(title)))
-    return docs.withColumn("edges", F.array_distinct(e))
+    links = F.array_distinct(e)
+    return docs.withColumn("edges", F.transform(links, lambda x: F.struct(
+        F.substring_index(x, _LINK, 1).alias("src"), F.substring_index(x, _LINK, -1).alias("dst"))))
 
 
 def graph_edges(docs: DataFrame, keep: Sequence[str] = ("doc",)) -> DataFrame:
