@@ -590,6 +590,26 @@ def publish_scored_from_item_vectors(spark: SparkSession, folder: str, as_of: in
     return _publish(rows, SCORED_TABLES["vectors"], folder, as_of)
 
 
+def neighbour_category_agreement(spark: SparkSession, folder: str, as_of: int = AS_OF,
+                                 k: int = K) -> DataFrame:
+    """Embedding quality check: per catalog category, how many of its items' top-k
+    neighbours (searched over all usable vectors) share the category.
+
+    Output ``(app_category_id, items, pairs, same_category_pairs, agreement)``;
+    a package listed under two categories counts as a member of both.
+    """
+    cats = _categories(spark, folder, as_of)
+    ranked = top_k_similar(_item_vectors(spark, folder), k=k, key="pak_id").select("item", "neighbor")
+    mine = ranked.join(cats.withColumnRenamed("pak_id", "item"), "item")
+    same = cats.select(F.col("pak_id").alias("neighbor"), F.col("app_category_id").alias("_nc"), F.lit(1).alias("_same"))
+    scored = mine.join(same, (mine["neighbor"] == same["neighbor"]) & (mine["app_category_id"] == same["_nc"]),
+                       "left").select("app_category_id", "item", F.coalesce("_same", F.lit(0)).alias("_same"))
+    return (scored.groupBy("app_category_id").agg(
+        F.countDistinct("item").alias("items"), F.count(F.lit(1)).alias("pairs"),
+        F.sum("_same").cast("long").alias("same_category_pairs"))
+        .withColumn("agreement", F.col("same_category_pairs") / F.col("pairs")))
+
+
 def approx_top_k_similar_items(spark: SparkSession, folder: str, k: int = K, probes: int = 3) -> DataFrame:
     """Approximate top-k neighbours by an inverted-file search over k-means cells."""
     return approximate_top_k(_item_vectors(spark, folder), k, "pak_id", "vector", probes=probes)

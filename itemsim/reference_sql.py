@@ -398,6 +398,20 @@ SELECT sv.pak_id AS items,
        CAST({AS_OF} AS BIGINT) AS stat_date
 FROM sv"""
 
+_CATALOG_CATEGORIES = f"""SELECT DISTINCT pak_id, app_category_id FROM app_catalog
+    WHERE stat_date = {AS_OF} AND app_category_id IS NOT NULL"""
+NEIGHBOUR_CATEGORY_AGREEMENT_SQL = f"""
+WITH r AS ({_ranked_pairs(_USABLE_ITEM_VECTORS, _USABLE_ITEM_VECTORS)}),
+c AS ({_CATALOG_CATEGORIES}),
+m AS (
+  SELECT c.app_category_id, r.item,
+         CASE WHEN EXISTS (SELECT 1 FROM c c2 WHERE c2.pak_id = r.neighbor
+                           AND c2.app_category_id = c.app_category_id) THEN 1 ELSE 0 END AS same
+  FROM r JOIN c ON c.pak_id = r.item)
+SELECT app_category_id, count(DISTINCT item) AS items, count(*) AS pairs,
+       CAST(sum(same) AS BIGINT) AS same_category_pairs, sum(same)::DOUBLE / count(*) AS agreement
+FROM m GROUP BY app_category_id"""
+
 # ---------------------------------------------------------------- registry
 QUERIES: dict[str, str] = {
     "catalog_snapshot": CATALOG_SNAPSHOT_SQL,
@@ -450,4 +464,5 @@ QUERIES: dict[str, str] = {
     "item_vector_summary": ITEM_VECTOR_SUMMARY_SQL,
     "save_and_reload_item_vectors": SAVE_AND_RELOAD_ITEM_VECTORS_SQL,
     "publish_similar_from_item_vectors": PUBLISH_SIMILAR_FROM_ITEM_VECTORS_SQL,
+    "neighbour_category_agreement": NEIGHBOUR_CATEGORY_AGREEMENT_SQL,
 }
