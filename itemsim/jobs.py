@@ -227,6 +227,28 @@ def context_pair_weights_symmetric(spark: SparkSession, folder: str, as_of: int
 
 
 # ---------------------------------------------------------------- monitoring
+def cold_item_coverage(spark: SparkSession, folder: str, as_of: int = AS_OF,
+                       min_count: int = MIN_COUNT) -> DataFrame:
+    """Catalog coverage of the daily action job, per segment of the snapshot.
+
+    ``catalog_items``: distinct packages of the segment; ``with_events``: those
+    with at least one action event; ``in_vocabulary``: those with at least
+    ``min_count`` events, which are the ones that get a published list;
+    ``cold_items``: the rest.
+    """
+    seg = (scan_snapshot(_t(spark, folder, "app_catalog"), as_of)
+           .select("pak_id", I.category_segment(F.col("app_category_id")).alias("segment"))
+           .where(F.col("segment").isNotNull()).distinct())
+    counts = S.item_counts(action_interactions(spark, folder, as_of)).select(
+        "segment", F.col("item").alias("pak_id"), "count")
+    joined = seg.join(counts, ["segment", "pak_id"], "left")
+    return (joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("catalog_items"),
+        F.count("count").alias("with_events"),
+        F.count(F.when(F.col("count") >= int(min_count), 1)).alias("in_vocabulary"))
+        .withColumn("cold_items", F.col("catalog_items") - F.col("in_vocabulary")))
+
+
 def approx_distinct_items_by_segment(spark: SparkSession, folder: str, as_of: int = AS_OF,
                                      rsd: float = 0.01) -> DataFrame:
     """Estimated distinct items per arrival day and segment over the whole action log."""

@@ -412,6 +412,16 @@ SELECT app_category_id, count(DISTINCT item) AS items, count(*) AS pairs,
        CAST(sum(same) AS BIGINT) AS same_category_pairs, sum(same)::DOUBLE / count(*) AS agreement
 FROM m GROUP BY app_category_id"""
 
+COLD_ITEM_COVERAGE_SQL = f"""
+WITH seg AS (SELECT DISTINCT pak_id, {_CATEGORY_SEGMENT} AS segment FROM app_catalog
+             WHERE stat_date = {AS_OF}),
+cnt AS (SELECT segment, item, count(*) AS c FROM ({_action_events()}) GROUP BY segment, item)
+SELECT s.segment, count(*) AS catalog_items, count(cnt.c) AS with_events,
+       count(*) FILTER (WHERE cnt.c >= 5) AS in_vocabulary,
+       count(*) - count(*) FILTER (WHERE cnt.c >= 5) AS cold_items
+FROM seg s LEFT JOIN cnt ON cnt.segment = s.segment AND cnt.item = s.pak_id
+WHERE s.segment IS NOT NULL GROUP BY s.segment"""
+
 # ---------------------------------------------------------------- registry
 QUERIES: dict[str, str] = {
     "catalog_snapshot": CATALOG_SNAPSHOT_SQL,
@@ -465,4 +475,5 @@ QUERIES: dict[str, str] = {
     "save_and_reload_item_vectors": SAVE_AND_RELOAD_ITEM_VECTORS_SQL,
     "publish_similar_from_item_vectors": PUBLISH_SIMILAR_FROM_ITEM_VECTORS_SQL,
     "neighbour_category_agreement": NEIGHBOUR_CATEGORY_AGREEMENT_SQL,
+    "cold_item_coverage": COLD_ITEM_COVERAGE_SQL,
 }
