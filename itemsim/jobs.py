@@ -31,7 +31,7 @@ from itemsim.operators import textrank as R
 from itemsim.operators.embedding import TrainerSettings, train_by_segment, train_embeddings
 from itemsim.operators.neighbors import (approximate_top_k, cosine_pairs, top_k_similar,
                                          usable_vectors)
-from itemsim.operators.vector_store import load_embeddings, save_embeddings
+from itemsim.operators.vector_store import load_embeddings, lookup_vectors, save_embeddings
 from itemsim.plans import behaviour as B
 from itemsim.plans import content as C
 from itemsim.plans.publish import id_list_rows, scored_rows
@@ -575,7 +575,7 @@ def vector_lookup(spark: SparkSession, folder: str, as_of: int = AS_OF) -> DataF
     """Each catalog item with its usable vector, or NULL."""
     items = (scan_snapshot(_t(spark, folder, "app_catalog"), as_of)
              .select("pak_id").where(F.col("pak_id").isNotNull()).distinct())
-    return items.join(_item_vectors(spark, folder), "pak_id", "left").select("pak_id", "vector")
+    return lookup_vectors(items, _item_vectors(spark, folder)).select("pak_id", "vector")
 
 
 def normalized_item_vectors(spark: SparkSession, folder: str) -> DataFrame:

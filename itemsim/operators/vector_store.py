@@ -52,3 +52,21 @@ def load_embeddings(spark: SparkSession, path: str) -> DataFrame:
     if stats["n"] and not (stats["lo"] == stats["hi"] == meta["dim"]):
         raise ValueError(f"vector dimension {stats['lo']}..{stats['hi']} differs from {meta['dim']}")
     return data
+
+
+def lookup_vectors(items: DataFrame, vectors: DataFrame, key: str = "pak_id", vector: str = "vector",
+                   on_missing: str = "null") -> DataFrame:
+    """Attaches each item's vector: ``items`` (with ``key``) left-joined to ``(key, vector)``.
+
+    ``on_missing='null'`` leaves NULL for an item without a vector;
+    ``'raise'`` fails the job at the first such item (checked on the executors
+    with ``raise_error``, so nothing is collected); ``'drop'`` leaves it out.
+    """
+    if on_missing not in ("null", "raise", "drop"):
+        raise ValueError("on_missing must be 'null', 'raise' or 'drop'")
+    how = "inner" if on_missing == "drop" else "left"
+    out = items.join(vectors.select(key, vector), key, how)
+    if on_missing == "raise":
+        out = out.withColumn(vector, F.when(F.col(vector).isNotNull(), F.col(vector)).otherwise(
+            F.raise_error(F.concat(F.lit(f"no vector for {key} "), F.col(key).cast("string")))))
+    return out

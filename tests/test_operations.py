@@ -123,3 +123,14 @@ def test_stream_restart_neither_loses_nor_double_counts(spark):
     # A third run with nothing new changes nothing.
     third = ST.stream_daily_item_counts(spark, f"{src}/*", sink, ckpt)
     assert sum(r["events"] for r in third.collect()) == 9
+
+
+def test_lookup_vectors_modes(spark):
+    from itemsim.operators.vector_store import lookup_vectors
+    items = spark.createDataFrame([("a",), ("b",)], "pak_id string")
+    vecs = spark.createDataFrame([("a", [1.0])], "pak_id string, vector array<float>")
+    got = {r["pak_id"]: r["vector"] for r in lookup_vectors(items, vecs).collect()}
+    assert got == {"a": [1.0], "b": None}
+    assert [r["pak_id"] for r in lookup_vectors(items, vecs, on_missing="drop").collect()] == ["a"]
+    with pytest.raises(Exception, match="no vector for pak_id b"):
+        lookup_vectors(items, vecs, on_missing="raise").collect()
