@@ -179,3 +179,41 @@ def test_daily_action_job_lists_same_segment_vocabulary(spark, sf0001):
     # A rerun for the same day replaces the partition instead of adding to it.
     again = jobs.daily_similar_by_action(spark, sf0001).count()
     assert again == len(rows)
+
+
+def test_keyword_similar_apps_match_brute_force(spark, sf0001):
+    cat = {}
+    for r in spark.read.parquet(f"{sf0001}/app_catalog.parquet").where(
+            "stat_date = 20240614 AND app_name IS NOT NULL").collect():
+        cat.setdefault(r["pak_id"], []).append(r["app_name"])
+    wv = {r["word"]: [float(x) for x in r["vector"]]
+          for r in spark.read.parquet(f"{sf0001}/word_vectors.parquet").collect()
+          if r["vector"] is not None and all(x is not None for x in r["vector"])}
+    docs = []
+    for r in spark.read.parquet(f"{sf0001}/tagged_text.parquet").where("pos_text IS NOT NULL").collect():
+        nouns = [w for w, t in _tokens(r["pos_text"]) if t in ("NN", "NNS")]
+        s = _textrank(nouns) if nouns else {}
+        top = sorted(s, key=lambda w: (-_rank_key(s[w]), w))[:4]
+        vec = [0.0] * 32
+        for w in top:
+            if w in wv:
+                vec = [a + b for a, b in zip(vec, wv[w])]
+        for name in cat.get(r["pak_id"], []):
+            docs.append((name, vec))
+    norms = [math.sqrt(sum(x * x for x in v)) for _, v in docs]
+    expected = Counter()
+    for i, (name, v) in enumerate(docs):
+        if norms[i] == 0:
+            expected[(name, "")] += 1
+            continue
+        cands = []
+        for j, (other, u) in enumerate(docs):
+            if other == name or norms[j] == 0:
+                continue
+            cos = sum(a * b for a, b in zip(v, u)) / (norms[i] * norms[j])
+            cands.append((-_rank_key(cos), other, cos))
+        cands.sort()
+        expected[(name, "".join(f"{o}:{_fmt(c)}, " for _, o, c in cands[:10]))] += 1
+    got = Counter((r["app_package"], r["sim_apps"])
+                  for r in jobs.publish_keyword_similar_from_word_vectors(spark, sf0001).collect())
+    assert got == expected
