@@ -463,7 +463,9 @@ def textrank_noun_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keywords(docs: DataFrame, **kwargs) -> DataFrame:
-    return _per_row(docs, C.keyword_table(docs, R.TOP_N, **kwargs), ["rank", "word", "score"])
+    """Top keywords of every description row; document columns ride through the ranking."""
+    top = C.keyword_table(docs, R.TOP_N, carry=("pak_id", "copies"), **kwargs)
+    return X.expand_copies(top).select("pak_id", "rank", "word", "score")
 
 
 def textrank_top_keywords(spark: SparkSession, folder: str) -> DataFrame:

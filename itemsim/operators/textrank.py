@@ -114,20 +114,23 @@ def mixed_weights(edges: DataFrame, mix: Mapping[str, float], titles: DataFrame
     return out.select(*keep, "src", "dst", total.alias("weight"))
 
 
-def _rank_kernel(damping: float, max_iter: int, tol: float):
+def _rank_kernel(damping: float, max_iter: int, tol: float, top_n: int | None,
+                 carry: Sequence[str], digits: int = 6):
     def rank_document(pdf):
         import numpy as np
         import pandas as pd
 
         doc = pdf["doc"].iloc[0]
+        kept = {c: pdf[c].dropna().iloc[0] for c in carry}
         nodes = pd.unique(pdf["word"].dropna())
         n = len(nodes)
         if n == 0:
-            return pd.DataFrame({"doc": [], "word": [], "score": []})
-        index = {w: i for i, w in enumerate(nodes)}
+            cols = ["doc", *carry, "word", "score"] + (["rank"] if top_n else [])
+            return pd.DataFrame({c: [] for c in cols})
+        index = pd.Index(nodes)
         e = pdf[pdf["dst"].notna()]
-        src = np.fromiter((index[w] for w in e["word"]), dtype=np.int64, count=len(e))
-        dst = np.fromiter((index[w] for w in e["dst"]), dtype=np.int64, count=len(e))
+        src = index.get_indexer(e["word"])
+        dst = index.get_indexer(e["dst"])
         w = e["weight"].to_numpy(dtype=np.float64)
         s = np.ones(n)
         base = (1.0 - damping) / n
@@ -137,24 +140,44 @@ def _rank_kernel(damping: float, max_iter: int, tol: float):
             s = nxt
             if delta <= tol:
                 break
-        return pd.DataFrame({"doc": doc, "word": nodes, "score": s})
+        words = np.asarray(nodes, dtype=object)
+        out = {"doc": doc, **kept}
+        if top_n:
+            # Same key as rank_key(): score rounded half away from zero, then word ascending.
+            key = np.sign(s) * np.floor(np.abs(s) * float(10 ** digits) + 0.5)
+            order = np.lexsort((words, -key))[:top_n]
+            return pd.DataFrame({**out, "word": words[order], "score": s[order],
+                                 "rank": np.arange(1, len(order) + 1, dtype=np.int32)})
+        return pd.DataFrame({**out, "word": words, "score": s})
 
     return rank_document
 
 
 def textrank(nodes: DataFrame, weighted_edges: DataFrame, damping: float = DAMPING,
-             max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> DataFrame:
-    """Scores every node of every document: ``(doc, word, score)``.
+             max_iter: int = MAX_ITER, tol: float = TOLERANCE, top_n: int | None = None,
+             carry: Sequence[str] = ()) -> DataFrame:
+    """Scores every node of every document: ``(doc, carry..., word, score)``.
 
-    ``nodes`` is ``(doc, word)``, ``weighted_edges`` is ``(doc, src, dst, weight)``.
+    ``nodes`` is ``(doc, carry..., word)``, ``weighted_edges`` is ``(doc, src, dst, weight)``.
     Both are shuffled by ``doc`` once and each document is iterated in NumPy.
+    ``carry`` names per-document columns of ``nodes`` passed through to the
+    output.  With ``top_n`` only the best ``top_n`` words of each document are
+    returned, with ``rank`` (as :func:`top_keywords` ranks them), so no
+    further shuffle is needed to pick keywords.
     """
-    rows = nodes.select("doc", "word", F.lit(None).cast("string").alias("dst"),
-                        F.lit(None).cast("double").alias("weight")).unionByName(
-        weighted_edges.select("doc", F.col("src").alias("word"), "dst", "weight"))
-    schema = T.StructType([T.StructField("doc", T.StringType()), T.StructField("word", T.StringType()),
-                           T.StructField("score", T.DoubleType())])
-    return rows.groupBy("doc").applyInPandas(_rank_kernel(damping, max_iter, tol), schema)
+    carry = list(carry)
+    node_rows = nodes.select("doc", *carry, "word", F.lit(None).cast("string").alias("dst"),
+                             F.lit(None).cast("double").alias("weight"))
+    edge_rows = weighted_edges.select("doc", *[F.lit(None).cast(nodes.schema[c].dataType).alias(c)
+                                               for c in carry],
+                                      F.col("src").alias("word"), "dst", "weight")
+    rows = node_rows.unionByName(edge_rows)
+    fields = ([T.StructField("doc", T.StringType())] + [nodes.schema[c] for c in carry]
+              + [T.StructField("word", T.StringType()), T.StructField("score", T.DoubleType())])
+    if top_n:
+        fields.append(T.StructField("rank", T.IntegerType()))
+    return rows.groupBy("doc").applyInPandas(
+        _rank_kernel(damping, max_iter, tol, top_n, carry), T.StructType(fields))
 
 
 def top_keywords(scores: DataFrame, top_n: int = TOP_N) -> DataFrame:

@@ -12,7 +12,7 @@ Steps (all distributed):
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,18 +50,23 @@ def weighted_graph(docs: DataFrame, mix: Mapping[str, float], idf: DataFrame | N
 def keyword_scores(docs: DataFrame, mix: Mapping[str, float] | None = None, idf: DataFrame | None = None,
                    vectors: DataFrame | None = None, title_weight: float = R.TITLE_WEIGHT,
                    damping: float = R.DAMPING, max_iter: int = R.MAX_ITER,
-                   tol: float = R.TOLERANCE) -> DataFrame:
-    """TextRank score of every node of every document: ``(doc, word, score)``."""
+                   tol: float = R.TOLERANCE, top_n: int | None = None,
+                   carry: Sequence[str] = ()) -> DataFrame:
+    """TextRank score of every node of every document: ``(doc, carry..., word, score)``.
+
+    With ``top_n`` only each document's best ``top_n`` words, with ``rank``.
+    """
     mix = mix or {"u": 1.0}
     title = "title" if "title" in docs.columns else None
-    nodes = X.graph_nodes(docs, "nouns", title)
+    nodes = X.graph_nodes(docs, "nouns", title, keep=("doc", *carry))
     edges = weighted_graph(docs, mix, idf, vectors, title_weight)
-    return R.textrank(nodes, edges, damping, max_iter, tol)
+    return R.textrank(nodes, edges, damping, max_iter, tol, top_n, carry)
 
 
-def keyword_table(docs: DataFrame, top_n: int = R.TOP_N, **kwargs) -> DataFrame:
-    """Top ``top_n`` keywords per document: ``(doc, rank, word, score)``."""
-    return R.top_keywords(keyword_scores(docs, **kwargs), top_n)
+def keyword_table(docs: DataFrame, top_n: int = R.TOP_N, carry: Sequence[str] = (), **kwargs) -> DataFrame:
+    """Top ``top_n`` keywords per document: ``(doc, carry..., rank, word, score)``."""
+    out = keyword_scores(docs, top_n=top_n, carry=carry, **kwargs)
+    return out.select("doc", *carry, "rank", "word", "score")
 
 
 def word_vector_table(word_vectors: DataFrame, dim: int | None = WORD_DIM) -> DataFrame:
