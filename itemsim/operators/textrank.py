@@ -116,67 +116,85 @@ def mixed_weights(edges: DataFrame, mix: Mapping[str, float], titles: DataFrame
 
 def _rank_kernel(damping: float, max_iter: int, tol: float, top_n: int | None,
                  carry: Sequence[str], digits: int = 6):
-    def rank_document(pdf):
+    """Pandas function ranking every document of one bucket at once.
+
+    The documents' graphs are disjoint, so one ``bincount`` per round updates
+    all of them; a document whose largest change is ``<= tol`` after a round
+    is frozen, exactly as if it were iterated alone.
+    """
+
+    def rank_bucket(pdf):
         import numpy as np
         import pandas as pd
 
-        doc = pdf["doc"].iloc[0]
-        kept = {c: pdf[c].dropna().iloc[0] for c in carry}
-        nodes = pd.unique(pdf["word"].dropna())
-        n = len(nodes)
-        if n == 0:
-            cols = ["doc", *carry, "word", "score"] + (["rank"] if top_n else [])
+        cols = ["doc", *carry, "word", "score"] + (["rank"] if top_n else [])
+        nodes = pdf[pdf["dst"].isna()].sort_values("doc", kind="stable")
+        if len(nodes) == 0:
             return pd.DataFrame({c: [] for c in cols})
-        index = pd.Index(nodes)
+        doc_codes, docs = pd.factorize(nodes["doc"], sort=False)
+        starts = np.flatnonzero(np.r_[True, doc_codes[1:] != doc_codes[:-1]])
+        sizes = np.diff(np.r_[starts, len(nodes)])
+        node_index = pd.MultiIndex.from_arrays([nodes["doc"].to_numpy(), nodes["word"].to_numpy()])
         e = pdf[pdf["dst"].notna()]
-        src = index.get_indexer(e["word"])
-        dst = index.get_indexer(e["dst"])
+        src = node_index.get_indexer(pd.MultiIndex.from_arrays([e["doc"].to_numpy(), e["word"].to_numpy()]))
+        dst = node_index.get_indexer(pd.MultiIndex.from_arrays([e["doc"].to_numpy(), e["dst"].to_numpy()]))
         w = e["weight"].to_numpy(dtype=np.float64)
-        s = np.ones(n)
-        base = (1.0 - damping) / n
+        n_all = len(nodes)
+        base = ((1.0 - damping) / sizes)[doc_codes]
+        s = np.ones(n_all)
+        active = np.ones(len(docs), dtype=bool)
         for _ in range(max_iter):
-            nxt = base + damping * np.bincount(dst, weights=s[src] * w, minlength=n)
-            delta = np.max(np.abs(nxt - s))
-            s = nxt
-            if delta <= tol:
+            nxt = base + damping * np.bincount(dst, weights=s[src] * w, minlength=n_all)
+            live = active[doc_codes]
+            delta = np.maximum.reduceat(np.where(live, np.abs(nxt - s), 0.0), starts)
+            s = np.where(live, nxt, s)
+            active &= ~(delta <= tol)
+            if not active.any():
                 break
-        words = np.asarray(nodes, dtype=object)
-        out = {"doc": doc, **kept}
+        out = nodes[["doc", *carry, "word"]].reset_index(drop=True)
+        out["score"] = s
         if top_n:
             # Same key as rank_key(): score rounded half away from zero, then word ascending.
             key = np.sign(s) * np.floor(np.abs(s) * float(10 ** digits) + 0.5)
-            order = np.lexsort((words, -key))[:top_n]
-            return pd.DataFrame({**out, "word": words[order], "score": s[order],
-                                 "rank": np.arange(1, len(order) + 1, dtype=np.int32)})
-        return pd.DataFrame({**out, "word": words, "score": s})
+            order = np.lexsort((out["word"].to_numpy(), -key, doc_codes))
+            out = out.iloc[order].reset_index(drop=True)
+            sorted_codes = doc_codes[order]
+            rank = np.arange(n_all) - starts[sorted_codes] + 1
+            out["rank"] = rank.astype(np.int32)
+            out = out[out["rank"] <= top_n]
+        return out[cols]
 
-    return rank_document
+    return rank_bucket
 
 
 def textrank(nodes: DataFrame, weighted_edges: DataFrame, damping: float = DAMPING,
              max_iter: int = MAX_ITER, tol: float = TOLERANCE, top_n: int | None = None,
-             carry: Sequence[str] = ()) -> DataFrame:
+             carry: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Scores every node of every document: ``(doc, carry..., word, score)``.
 
     ``nodes`` is ``(doc, carry..., word)``, ``weighted_edges`` is ``(doc, src, dst, weight)``.
-    Both are shuffled by ``doc`` once and each document is iterated in NumPy.
+    Rows are shuffled once into ``buckets`` hash buckets of documents (four
+    per shuffle partition by default) and each bucket is iterated in NumPy.
     ``carry`` names per-document columns of ``nodes`` passed through to the
     output.  With ``top_n`` only the best ``top_n`` words of each document are
     returned, with ``rank`` (as :func:`top_keywords` ranks them), so no
     further shuffle is needed to pick keywords.
     """
     carry = list(carry)
+    spark = nodes.sparkSession
+    n_buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     node_rows = nodes.select("doc", *carry, "word", F.lit(None).cast("string").alias("dst"),
                              F.lit(None).cast("double").alias("weight"))
     edge_rows = weighted_edges.select("doc", *[F.lit(None).cast(nodes.schema[c].dataType).alias(c)
                                                for c in carry],
                                       F.col("src").alias("word"), "dst", "weight")
-    rows = node_rows.unionByName(edge_rows)
+    rows = node_rows.unionByName(edge_rows).withColumn(
+        "_bucket", F.pmod(F.xxhash64("doc"), F.lit(n_buckets)))
     fields = ([T.StructField("doc", T.StringType())] + [nodes.schema[c] for c in carry]
               + [T.StructField("word", T.StringType()), T.StructField("score", T.DoubleType())])
     if top_n:
         fields.append(T.StructField("rank", T.IntegerType()))
-    return rows.groupBy("doc").applyInPandas(
+    return rows.groupBy("_bucket").applyInPandas(
         _rank_kernel(damping, max_iter, tol, top_n, carry), T.StructType(fields))
 
 
