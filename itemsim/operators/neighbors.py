@@ -150,7 +150,8 @@ def score_blocks(queries: DataFrame, candidates: DataFrame | None = None, k: int
     ``(by..., item, neighbor_key, neighbor, score, rank_key)``; the caller ranks.
     """
     spark = queries.sparkSession
-    if candidates is None:
+    same_side = candidates is None
+    if same_side:
         candidates = queries
     by = list(by)
     lab = label or key
@@ -165,9 +166,13 @@ def score_blocks(queries: DataFrame, candidates: DataFrame | None = None, k: int
     q, c = prep(queries), prep(candidates)
     qn = q.groupBy(*gcols).agg(_blocks_per_group(F.count(F.lit(1)), par, max_block_rows,
                                                  min_block_rows).alias("_bq"))
-    cn = c.groupBy(*gcols).agg(_blocks_per_group(F.count(F.lit(1)), par, max_block_rows,
-                                                 min_block_rows).alias("_bc"))
-    sizes = qn.join(cn, gcols)
+    if same_side:
+        # One table on both sides: one count gives both block numbers.
+        sizes = qn.withColumn("_bc", F.col("_bq"))
+    else:
+        cn = c.groupBy(*gcols).agg(_blocks_per_group(F.count(F.lit(1)), par, max_block_rows,
+                                                     min_block_rows).alias("_bc"))
+        sizes = qn.join(cn, gcols)
     def h(col: Column, n: Column) -> Column:
         return F.pmod(F.xxhash64(col), n).cast("int")
 
