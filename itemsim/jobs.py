@@ -214,10 +214,10 @@ def _context_pairs(spark: SparkSession, folder: str, profile: str, as_of: int, m
     return S.context_pairs(events, vocab, window, profile)
 
 
-def context_pair_weights_reference(spark: SparkSession, folder: str, as_of: int = AS_OF,
+def context_pair_weights_lopsided(spark: SparkSession, folder: str, as_of: int = AS_OF,
                                    min_count: int = MIN_COUNT, window: int = WINDOW) -> DataFrame:
     """Expected skip-gram pairs under the legacy trainer's lopsided random window."""
-    return _context_pairs(spark, folder, "reference", as_of, min_count, window)
+    return _context_pairs(spark, folder, "lopsided", as_of, min_count, window)
 
 
 def context_pair_weights_symmetric(spark: SparkSession, folder: str, as_of: int = AS_OF,

@@ -127,7 +127,7 @@ def pack_sequences(interactions: DataFrame, vocabulary: DataFrame, max_len: int
             .select(*by, "chunk", F.col("_s.item").alias("items")))
 
 
-def reference_window_weight(offset: int, window: int = 5) -> float:
+def lopsided_window_weight(offset: int, window: int = 5) -> float:
     """Probability that the legacy trainer samples the pair at ``offset``.
 
     Its random window start ``b`` in ``[0, window)`` covers offsets ``b - window``
@@ -153,9 +153,9 @@ def context_pairs(interactions: DataFrame, vocabulary: DataFrame, window: int =
     user (the join key includes the position, so a very active user spreads
     over many tasks), then aggregated with map-side combining.
     """
-    weight_of = {"symmetric": symmetric_window_weight, "reference": reference_window_weight}.get(profile)
+    weight_of = {"symmetric": symmetric_window_weight, "lopsided": lopsided_window_weight}.get(profile)
     if weight_of is None:
-        raise ValueError("profile must be 'symmetric' or 'reference'")
+        raise ValueError("profile must be 'symmetric' or 'lopsided'")
     ev = in_vocabulary_events(interactions, vocabulary, by)
     pos = sequence_positions(ev, by).select(*by, "user", "pos", "item")
     offsets = F.array(*[F.lit(o) for o in range(1, window + 1)])

@@ -181,12 +181,12 @@ FROM both_ways GROUP BY segment, center, context"""
 
 # Sampling weight of each offset under the legacy trainer's random window (w = 5):
 # offsets +1..+5 and -1..-5.
-REFERENCE_FORWARD_WEIGHTS = [0.6, 0.4, 0.4, 0.2, 0.2]
-REFERENCE_BACKWARD_WEIGHTS = [0.8, 0.8, 0.6, 0.4, 0.2]
+LOPSIDED_FORWARD_WEIGHTS = [0.6, 0.4, 0.4, 0.2, 0.2]
+LOPSIDED_BACKWARD_WEIGHTS = [0.8, 0.8, 0.6, 0.4, 0.2]
 # Symmetric window: (w - |o| + 1) / w.
 SYMMETRIC_WEIGHTS = [1.0, 0.8, 0.6, 0.4, 0.2]
 
-CONTEXT_PAIR_WEIGHTS_REFERENCE_SQL = _context_pairs(REFERENCE_FORWARD_WEIGHTS, REFERENCE_BACKWARD_WEIGHTS)
+CONTEXT_PAIR_WEIGHTS_LOPSIDED_SQL = _context_pairs(LOPSIDED_FORWARD_WEIGHTS, LOPSIDED_BACKWARD_WEIGHTS)
 CONTEXT_PAIR_WEIGHTS_SYMMETRIC_SQL = _context_pairs(SYMMETRIC_WEIGHTS, SYMMETRIC_WEIGHTS)
 
 # ---------------------------------------------------------------- streams (final state)
@@ -445,7 +445,7 @@ QUERIES: dict[str, str] = {
     "frequent_item_events": FREQUENT_ITEM_EVENTS_SQL,
     "in_vocabulary_sequences": IN_VOCABULARY_SEQUENCES_SQL,
     "packed_sequences": PACKED_SEQUENCES_SQL,
-    "context_pair_weights_reference": CONTEXT_PAIR_WEIGHTS_REFERENCE_SQL,
+    "context_pair_weights_reference": CONTEXT_PAIR_WEIGHTS_LOPSIDED_SQL,
     "context_pair_weights_symmetric": CONTEXT_PAIR_WEIGHTS_SYMMETRIC_SQL,
     "streaming_action_sequences": STREAMING_ACTION_SEQUENCES_SQL,
     "streaming_install_sequences": STREAMING_INSTALL_SEQUENCES_SQL,

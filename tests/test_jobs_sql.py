@@ -9,7 +9,8 @@ from sqlcompare import compare_frames, duck_connect
 
 NAMES = sorted(reference_sql.QUERIES)
 # Jobs whose job name differs from the function in itemsim.jobs.
-FUNCTIONS = {"write_daily_partition": "write_catalog_segments_partition"}
+FUNCTIONS = {"write_daily_partition": "write_catalog_segments_partition",
+             "context_pair_weights_reference": "context_pair_weights_lopsided"}
 # On the odd tables a conflicting vector id must fail the save instead.
 FAILS_ON_ODD = {"save_and_reload_item_vectors"}
 
