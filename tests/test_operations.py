@@ -134,3 +134,38 @@ def test_lookup_vectors_modes(spark):
     assert [r["pak_id"] for r in lookup_vectors(items, vecs, on_missing="drop").collect()] == ["a"]
     with pytest.raises(Exception, match="no vector for pak_id b"):
         lookup_vectors(items, vecs, on_missing="raise").collect()
+
+
+def test_streamed_sequences_equal_batch_sequences(spark):
+    from itemsim.operators.interactions import action_interactions
+    from itemsim.operators.sequences import build_sequences
+
+    root = _scratch()
+    # Made-up catalog and log rows; the second file holds a late row for the same user.
+    catalog = spark.createDataFrame([("1", "a", 3, 20240614), ("2", "b", 40, 20240614), ("3", "c", 60, 20240614)],
+                                    "pak_id string, app_name string, app_category_id int, stat_date bigint")
+    first = spark.createDataFrame([
+        ("350000000000011", "1", 1, "2024-06-02 10:00:00", 20240602),
+        ("350000000000011", "2", 1, "2024-06-02 09:00:00", 20240602),
+        ("350000000000012", "1", 1, "2024-06-02 08:00:00", 20240602),
+        ("350000000000012", "3", 1, "2024-06-02 08:00:00", 20240602),
+        ("", "1", 1, "2024-06-02 08:00:00", 20240602),
+    ], G.ACTION_LOG_SCHEMA)
+    second = spark.createDataFrame([
+        ("350000000000011", "1", 1, "2024-06-01 23:00:00", 20240603),
+        ("350000000000011", "1", 1, "2024-06-01 23:00:00", 20240603),
+        ("350000000000013", "2", 3, "2024-06-03 10:00:00", 20240603),
+    ], G.ACTION_LOG_SCHEMA)
+    first.write.parquet(f"{root}/src/d1")
+    sink, ckpt = f"{root}/sink", f"{root}/ckpt"
+    ST.stream_action_sequences(spark, f"{root}/src/*", catalog, 20240614, sink, ckpt)
+    second.write.parquet(f"{root}/src/d2")
+    got = ST.stream_action_sequences(spark, f"{root}/src/*", catalog, 20240614, sink, ckpt)
+    batch = build_sequences(action_interactions(first.unionByName(second), catalog, 20240614,
+                                                history_bound=False))
+    def as_set(df):
+        return sorted((r["segment"], r["user"], tuple(r["items"])) for r in df.collect())
+    assert as_set(got) == as_set(batch)
+    # Package 2 is a game (category 40); the late rows land before the user's later app event.
+    assert as_set(got) == [("app", "350000000000011", ("1", "1", "1")), ("app", "350000000000012", ("1",)),
+                           ("game", "350000000000011", ("2",))]
