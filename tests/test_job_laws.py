@@ -217,3 +217,19 @@ def test_keyword_similar_apps_match_brute_force(spark, sf0001):
     got = Counter((r["app_package"], r["sim_apps"])
                   for r in jobs.publish_keyword_similar_from_word_vectors(spark, sf0001).collect())
     assert got == expected
+
+
+def test_item_embeddings_group_items_of_a_category(spark, sf001):
+    import numpy as np
+
+    vecs = {r["item"]: np.asarray(r["vector"], dtype=np.float64)
+            for r in jobs.train_item_embeddings(spark, sf001).collect()}
+    cat = {r["pak_id"]: r["app_category_id"] for r in spark.read.parquet(f"{sf001}/app_catalog.parquet")
+           .where("stat_date = 20240614 AND app_category_id IS NOT NULL").collect()}
+    items = [i for i in vecs if i in cat]
+    m = np.stack([vecs[i] / np.linalg.norm(vecs[i]) for i in items])
+    cos = m @ m.T
+    cats = np.asarray([cat[i] for i in items])
+    same = cats[:, None] == cats[None, :]
+    off = ~np.eye(len(items), dtype=bool)
+    assert cos[same & off].mean() > cos[~same].mean()
