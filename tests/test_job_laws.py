@@ -233,3 +233,20 @@ def test_item_embeddings_group_items_of_a_category(spark, sf001):
     same = cats[:, None] == cats[None, :]
     off = ~np.eye(len(items), dtype=bool)
     assert cos[same & off].mean() > cos[~same].mean()
+
+
+def test_description_word_embeddings_cover_the_vocabulary(spark, sf0001):
+    vocab = jobs.description_vocabulary(spark, sf0001).collect()
+    # Brute force: every kept word of every catalog description row, counted with repeats.
+    names = Counter(r["pak_id"] for r in spark.read.parquet(f"{sf0001}/app_catalog.parquet")
+                    .where("stat_date = 20240614 AND app_name IS NOT NULL").collect())
+    counts = Counter()
+    for r in spark.read.parquet(f"{sf0001}/tagged_text.parquet").where("pos_text IS NOT NULL").collect():
+        for w, _ in _tokens(r["pos_text"]):
+            counts[w] += names.get(r["pak_id"], 0)
+    kept = {w: c for w, c in counts.items() if c >= 5}
+    assert {r["word"]: r["count"] for r in vocab} == kept
+    assert sorted(r["idx"] for r in vocab) == list(range(len(kept)))
+    vecs = jobs.train_description_word_embeddings(spark, sf0001).collect()
+    assert {r["word"] for r in vecs} == set(kept)
+    assert all(len(r["vector"]) == 100 and any(x != 0 for x in r["vector"]) for r in vecs)
