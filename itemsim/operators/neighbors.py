@@ -312,8 +312,18 @@ def approximate_top_k(vectors: DataFrame, k: int = 10, key: str = "item", vector
         queries = assigned.select(F.explode("cells").alias("cell"), key, vector)
         scored = score_blocks(queries, candidates, k, ["cell"], key, None, vector, True)
         w = Window.partitionBy("item").orderBy(F.col("rank_key").desc(), F.col("neighbor").asc())
-        return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= int(k))
-                .select("item", F.col("rank").cast("int").alias("rank"), "neighbor", "score"))
+        found = (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= int(k))
+                 .select("item", F.col("rank").cast("int").alias("rank"), "neighbor", "score"))
+        # Items whose probed cells held fewer than min(k, n - 1) others are searched
+        # exactly against every vector, so no item comes back short.
+        want = min(int(k), n - 1)
+        short = (found.groupBy("item").count().where(F.col("count") >= want)
+                 .select(F.col("item").alias(key)))
+        rest = assigned.select(key, vector).join(short, key, "left_anti")
+        exact = top_k_similar(rest, assigned.select(key, vector), k=k, key=key)
+        return (found.join(rest.select(F.col(key).alias("item")), "item", "left_anti")
+                .unionByName(exact.select("item", F.col("rank").cast("int").alias("rank"),
+                                          "neighbor", "score")))
     finally:
         unit.unpersist()
 

@@ -169,3 +169,20 @@ def test_streamed_sequences_equal_batch_sequences(spark):
     # Package 2 is a game (category 40); the late rows land before the user's later app event.
     assert as_set(got) == [("app", "350000000000011", ("1", "1", "1")), ("app", "350000000000012", ("1",)),
                            ("game", "350000000000011", ("2",))]
+
+
+def test_approximate_search_falls_back_to_exact_for_short_items(spark):
+    import random
+
+    from itemsim.operators.neighbors import approximate_top_k, top_k_similar
+
+    rng = random.Random(7)
+    # Made-up vectors; one cell per item and one probe leave every item short of neighbours.
+    rows = [(f"i{j:02d}", [rng.uniform(-1, 1) for _ in range(4)]) for j in range(30)]
+    vecs = spark.createDataFrame(rows, "item string, vector array<double>")
+    approx = approximate_top_k(vecs, k=5, cells=30, probes=1)
+    exact = top_k_similar(vecs, k=5)
+    def rows_of(df):
+        return sorted((r["item"], r["rank"], r["neighbor"], round(r["score"], 9)) for r in df.collect())
+
+    assert rows_of(approx) == rows_of(exact.select("item", "rank", "neighbor", "score"))
