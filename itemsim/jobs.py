@@ -329,8 +329,8 @@ def daily_similar_by_detail_view(spark: SparkSession, folder: str, as_of: int =
     return _daily_client(spark, folder, "detail_view", as_of, days, k, settings)
 
 
-def _scored(spark, folder, source, as_of, k, settings, days=DAYS) -> DataFrame:
-    rows = B.scored_similar(source, as_of, k, settings, 0, days,
+def _scored(spark, folder, source, as_of, k, settings, days=DAYS, query_limit=0) -> DataFrame:
+    rows = B.scored_similar(source, as_of, k, settings, query_limit, days,
                             action_log=_t(spark, folder, "action_log"),
                             catalog=_t(spark, folder, "app_catalog"),
                             event_log=_t(spark, folder, "event_log"),
@@ -340,27 +340,27 @@ def _scored(spark, folder, source, as_of, k, settings, days=DAYS) -> DataFrame:
 
 
 def scored_similar_outer_store(spark: SparkSession, folder: str, as_of: int = AS_OF, k: int = K,
-                               settings: TrainerSettings = SETTINGS) -> DataFrame:
+                               settings: TrainerSettings = SETTINGS, query_limit: int = 0) -> DataFrame:
     """Exploratory scored job: store-segment action-3 history keyed by display name."""
-    return _scored(spark, folder, "outer_store", as_of, k, settings)
+    return _scored(spark, folder, "outer_store", as_of, k, settings, query_limit=query_limit)
 
 
 def scored_similar_outer_game(spark: SparkSession, folder: str, as_of: int = AS_OF, k: int = K,
-                              settings: TrainerSettings = SETTINGS) -> DataFrame:
+                              settings: TrainerSettings = SETTINGS, query_limit: int = 0) -> DataFrame:
     """Exploratory scored job: game-segment action-3 history keyed by display name."""
-    return _scored(spark, folder, "outer_game", as_of, k, settings)
+    return _scored(spark, folder, "outer_game", as_of, k, settings, query_limit=query_limit)
 
 
 def scored_similar_inner_store(spark: SparkSession, folder: str, as_of: int = AS_OF, k: int = K,
-                               settings: TrainerSettings = SETTINGS) -> DataFrame:
+                               settings: TrainerSettings = SETTINGS, query_limit: int = 0) -> DataFrame:
     """Exploratory scored job: store installs of the window keyed by application name."""
-    return _scored(spark, folder, "inner_store", as_of, k, settings)
+    return _scored(spark, folder, "inner_store", as_of, k, settings, query_limit=query_limit)
 
 
 def scored_similar_inner_game(spark: SparkSession, folder: str, as_of: int = AS_OF, k: int = K,
-                              settings: TrainerSettings = SETTINGS) -> DataFrame:
+                              settings: TrainerSettings = SETTINGS, query_limit: int = 0) -> DataFrame:
     """Exploratory scored job: game installs of the window keyed by application name."""
-    return _scored(spark, folder, "inner_game", as_of, k, settings)
+    return _scored(spark, folder, "inner_game", as_of, k, settings, query_limit=query_limit)
 
 
 # ---------------------------------------------------------------- text and keywords

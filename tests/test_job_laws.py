@@ -250,3 +250,13 @@ def test_description_word_embeddings_cover_the_vocabulary(spark, sf0001):
     vecs = jobs.train_description_word_embeddings(spark, sf0001).collect()
     assert {r["word"] for r in vecs} == set(kept)
     assert all(len(r["vector"]) == 100 and any(x != 0 for x in r["vector"]) for r in vecs)
+
+
+def test_scored_job_query_limit_keeps_the_most_frequent_names(spark, sf001):
+    full = {r["app_package"]: r for r in jobs.scored_similar_outer_store(spark, sf001).collect()}
+    top = jobs.scored_similar_outer_store(spark, sf001, query_limit=5).collect()
+    assert sorted(r["id"] for r in top) == [0, 1, 2, 3, 4]
+    for r in top:
+        assert full[r["app_package"]]["id"] == r["id"]
+        names = [p.rsplit(":", 1)[0] for p in r["sim_apps"].split(", ") if p]
+        assert len(names) == min(10, len(full) - 1) and set(names) <= set(full)
