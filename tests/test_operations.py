@@ -186,3 +186,15 @@ def test_approximate_search_falls_back_to_exact_for_short_items(spark):
         return sorted((r["item"], r["rank"], r["neighbor"], round(r["score"], 9)) for r in df.collect())
 
     assert rows_of(approx) == rows_of(exact.select("item", "rank", "neighbor", "score"))
+
+
+def test_daily_partition_in_text_format(spark):
+    loc = os.path.join(_scratch(), "t")
+    df = spark.createDataFrame([("a", "b,c"), ("d", "")], "items string, simitems string")
+    back = write_daily_partition(df, "daily_text_test", 20240614, loc, fmt="text")
+    got = sorted((r["items"], r["simitems"]) for r in back.collect())
+    # Text tables read an empty field back as NULL.
+    assert got == [("a", "b,c"), ("d", None)]
+    files = [f for f in os.listdir(os.path.join(loc, "stat_date=20240614")) if not f.startswith((".", "_"))]
+    text = "".join(open(os.path.join(loc, "stat_date=20240614", f), encoding="utf-8").read() for f in files)
+    assert "a\u0001b,c" in text
