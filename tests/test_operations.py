@@ -198,3 +198,23 @@ def test_daily_partition_in_text_format(spark):
     files = [f for f in os.listdir(os.path.join(loc, "stat_date=20240614")) if not f.startswith((".", "_"))]
     text = "".join(open(os.path.join(loc, "stat_date=20240614", f), encoding="utf-8").read() for f in files)
     assert "a\u0001b,c" in text
+
+
+def test_ingest_event_log_quarantines_rows_missing_required_fields(spark):
+    root = _scratch()
+    # Made-up client events: a null map, a blank user and a blank time are unusable.
+    raw = spark.createDataFrame([
+        ("u1", "350000000000011", "com.example.market", "install_status", {"status": "1"}, "2024-06-01 10:00:00", 20240601),
+        ("u1", "350000000000011", "com.example.market", "install_status", {"status": "1"}, "2024-06-01 10:00:00", 20240601),
+        ("u2", None, "com.example.market", "app_open", None, "2024-06-01 10:00:00", 20240601),
+        (" ", "350000000000012", "com.example.market", "app_open", {}, "2024-06-01 10:00:00", 20240601),
+        ("u3", "350000000000013", "com.example.market", "app_open", {}, "", 20240602),
+        ("u4", "000000000000000", "com.example.gamehub", "app_open", {}, "2024-06-02 10:00:00", 20240602),
+    ], G.EVENT_LOG_SCHEMA)
+    raw.write.parquet(f"{root}/raw")
+    clean = G.ingest_event_log(spark, f"{root}/raw", f"{root}/out", f"{root}/bad")
+    bad = spark.read.parquet(f"{root}/bad")
+    assert clean.count() == 3 and bad.count() == 3
+    assert clean.schema == G.EVENT_LOG_SCHEMA
+    # Device ids are not judged at ingestion.
+    assert clean.where("imei = '000000000000000'").count() == 1
