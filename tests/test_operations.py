@@ -218,3 +218,14 @@ def test_ingest_event_log_quarantines_rows_missing_required_fields(spark):
     assert clean.schema == G.EVENT_LOG_SCHEMA
     # Device ids are not judged at ingestion.
     assert clean.where("imei = '000000000000000'").count() == 1
+
+
+def test_usable_vectors_rules(spark):
+    from itemsim.operators.neighbors import usable_vectors
+    nan, inf = float("nan"), float("inf")
+    rows = [("ok", [1.0, 2.0]), ("ok", [1.0, 2.0]), ("nan", [nan, 1.0]), ("inf", [inf, 1.0]),
+            ("nul", [None, 1.0]), ("short", [1.0]), ("none", None), ("two", [1.0, 0.0]), ("two", [0.0, 1.0]),
+            ("zero", [0.0, 0.0])]
+    df = spark.createDataFrame(rows, "pak_id string, vector array<float>")
+    got = {r["pak_id"]: r["vector"] for r in usable_vectors(df, dim=2).collect()}
+    assert got == {"ok": [1.0, 2.0], "zero": [0.0, 0.0]}
