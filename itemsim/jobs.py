@@ -305,12 +305,14 @@ def train_description_word_embeddings(spark: SparkSession, folder: str, as_of: i
 def daily_similar_by_action(spark: SparkSession, folder: str, as_of: int = AS_OF, k: int = K,
                             settings: TrainerSettings = SETTINGS) -> DataFrame:
     """Daily serving job over all action history; writes and returns the day's partition."""
+    B.validate(as_of, k)
     rows = B.similar_by_action(_t(spark, folder, "action_log"), _t(spark, folder, "app_catalog"),
                                as_of, k, settings)
     return _publish(rows, SERVING_TABLES["action"], folder, as_of)
 
 
 def _daily_client(spark, folder, kind, as_of, days, k, settings) -> DataFrame:
+    B.validate(as_of, k)
     rows = B.similar_by_client_events(_t(spark, folder, "event_log"), _t(spark, folder, "application"),
                                       _t(spark, folder, "package_map"), as_of, days, kind, k, settings)
     return _publish(rows, SERVING_TABLES[kind], folder, as_of)
@@ -330,6 +332,7 @@ def daily_similar_by_detail_view(spark: SparkSession, folder: str, as_of: int =
 
 
 def _scored(spark, folder, source, as_of, k, settings, days=DAYS, query_limit=0) -> DataFrame:
+    B.validate(as_of, k, source)
     rows = B.scored_similar(source, as_of, k, settings, query_limit, days,
                             action_log=_t(spark, folder, "action_log"),
                             catalog=_t(spark, folder, "app_catalog"),
@@ -506,6 +509,7 @@ def keyword_vector_sums(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_similar_apps(spark: SparkSession, folder: str, as_of: int = AS_OF, k: int = K,
                          settings: TrainerSettings = SETTINGS) -> DataFrame:
     """Content job with trained word embeddings; writes and returns the scored partition."""
+    B.validate(as_of, k)
     rows = C.similar_by_keywords(_t(spark, folder, "tagged_text"), _t(spark, folder, "app_catalog"),
                                  as_of, k, None, settings)
     return _publish(rows, SCORED_TABLES["keywords"], folder, as_of)
@@ -514,6 +518,7 @@ def keyword_similar_apps(spark: SparkSession, folder: str, as_of: int = AS_OF, k
 def publish_keyword_similar_from_word_vectors(spark: SparkSession, folder: str, as_of: int = AS_OF,
                                               k: int = K) -> DataFrame:
     """Content job with the given word vectors: ``(app_package, sim_apps)``."""
+    B.validate(as_of, k)
     return C.similar_by_keywords(_t(spark, folder, "tagged_text"), _t(spark, folder, "app_catalog"),
                                  as_of, k, _t(spark, folder, "word_vectors"), numbered=False)
 
@@ -597,6 +602,7 @@ def item_vector_summary(spark: SparkSession, folder: str) -> DataFrame:
 def publish_similar_from_item_vectors(spark: SparkSession, folder: str, as_of: int = AS_OF,
                                       k: int = K) -> DataFrame:
     """Serving id lists per catalog segment from the given item vectors; writes the day's partition."""
+    B.validate(as_of, k)
     seg = (I.catalog_segments(_t(spark, folder, "app_catalog"), as_of)
            .where(F.col("segment").isNotNull()).select("pak_id", "segment").distinct())
     vec = _item_vectors(spark, folder).join(seg, "pak_id")
@@ -607,6 +613,7 @@ def publish_similar_from_item_vectors(spark: SparkSession, folder: str, as_of: i
 def publish_scored_from_item_vectors(spark: SparkSession, folder: str, as_of: int = AS_OF,
                                      k: int = K) -> DataFrame:
     """Scored legacy-format rows from the given item vectors; writes the day's partition."""
+    B.validate(as_of, k)
     vec = _item_vectors(spark, folder)
     ranked = top_k_similar(vec, k=k, key="pak_id")
     items = vec.select(F.col("pak_id").alias("item"), F.col("pak_id").alias("label"))

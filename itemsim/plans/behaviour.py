@@ -37,7 +37,10 @@ SCORED_SOURCES = {
 }
 
 
-def _validate(as_of: int, k: int) -> None:
+def validate(as_of: int, k: int, source: str | None = None) -> None:
+    """Checks job parameters before anything is read: the day, ``k`` and the scored source."""
+    if source is not None and source not in SCORED_SOURCES:
+        raise ValueError(f"unknown source {source!r}; expected one of {sorted(SCORED_SOURCES)}")
     parse_stat_date(as_of)
     if k <= 0:
         raise ValueError("k must be positive")
@@ -54,7 +57,7 @@ def similar_from_events(events: DataFrame, as_of: int, k: int, settings: Trainer
 def similar_by_action(action_log: DataFrame, catalog: DataFrame, as_of: int, k: int = 10,
                       settings: TrainerSettings = TrainerSettings(), code: int = 1) -> DataFrame:
     """Daily job over all action-log history up to ``as_of`` of one action code."""
-    _validate(as_of, k)
+    validate(as_of, k)
     events = I.action_interactions(action_log, catalog, as_of, code)
     return similar_from_events(events, as_of, k, settings)
 
@@ -63,7 +66,7 @@ def similar_by_client_events(event_log: DataFrame, application: DataFrame, packa
                              as_of: int, days: int = 7, kind: str = "install", k: int = 10,
                              settings: TrainerSettings = TrainerSettings()) -> DataFrame:
     """Daily job over ``days + 1`` days of installs (``kind='install'``) or detail views."""
-    _validate(as_of, k)
+    validate(as_of, k)
     events = I.client_interactions(event_log, application, package_map, as_of, days, kind)
     return similar_from_events(events, as_of, k, settings)
 
@@ -95,7 +98,7 @@ def scored_similar(source: str, as_of: int, k: int = 10, settings: TrainerSettin
     """Exploratory scored job for one ``source`` of :data:`SCORED_SOURCES`, keyed by display name."""
     if source not in SCORED_SOURCES:
         raise ValueError(f"unknown source {source!r}; expected one of {sorted(SCORED_SOURCES)}")
-    _validate(as_of, k)
+    validate(as_of, k)
     family, rule, segment, what = SCORED_SOURCES[source]
     if family == "action":
         if action_log is None or catalog is None:

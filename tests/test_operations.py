@@ -229,3 +229,17 @@ def test_usable_vectors_rules(spark):
     df = spark.createDataFrame(rows, "pak_id string, vector array<float>")
     got = {r["pak_id"]: r["vector"] for r in usable_vectors(df, dim=2).collect()}
     assert got == {"ok": [1.0, 2.0], "zero": [0.0, 0.0]}
+
+
+def test_publishing_jobs_validate_parameters_first(spark):
+    from itemsim.plans import behaviour as B
+
+    # Nothing is read before validation, so the folder need not exist.
+    missing = os.path.join(_scratch(), "no-such-folder")
+    from itemsim import jobs
+    with pytest.raises(ValueError):
+        jobs.daily_similar_by_install(spark, missing, k=0)
+    with pytest.raises(ValueError):
+        jobs.daily_similar_by_action(spark, missing, as_of=20241399)
+    with pytest.raises(ValueError, match="unknown source"):
+        B.scored_similar("outer_nowhere", 20240614)
