@@ -82,13 +82,13 @@ def _limits(drawn: DataFrame, targets: DataFrame) -> DataFrame:
         if not state.where("n > 1").head(1):
             break
     state = state.withColumn("upto", F.shiftleft("prefix", shift)).drop("prefix", "n")
-    # Documents before ``upto`` are taken.  A few of the others close the gap, each the nearest in size to what is left.
+    # Documents before ``upto`` are taken.  A few of the others close the gap, each the largest that fits.
     state = state.withColumn("closing", F.array().cast("array<bigint>"))
     for _ in range(CLOSING_DRAWS):
         if not state.where(F.col("left") > CLOSE_ENOUGH * F.col("target")).head(1):
             break
-        s = state.select(F.col("source").alias("s"), "left", "upto", "closing")
-        fits = (F.col("draw") >= F.col("upto")) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("left")) & ~F.array_contains("closing", F.col("draw"))
+        s = state.select(F.col("source").alias("s"), "left", "upto", "closing", "target")
+        fits = (F.col("draw") >= F.col("upto")) & (F.col("size") > 0) & (F.col("size") <= F.col("left") + CLOSE_ENOUGH * F.col("target")) & ~F.array_contains("closing", F.col("draw"))
         best = (drawn.join(s, F.col("source").eqNullSafe(F.col("s")) & fits)
                 .groupBy("source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("left")), "draw", "size")).alias("best")).withColumnRenamed("source", "s"))
         state = (state.join(best, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
