@@ -1,41 +1,61 @@
 """Token ids of whole texts, through the ``tokenizers`` library.
 
 Ids are held as bytes, 32 bits each, little-endian.  Words recur, so each worker
-process keeps the ids of the words it has met.  A word is taken with the white
-space before it, which is as much as the tokenizers of this kind ever look at.
+process keeps the ids of the words it has met.  Texts are divided where the
+tokenizers of this kind divide them as well: before white space that follows a
+word, and after a run of ASCII letters.  Such a run goes straight to the
+tokenizer's model; everything else passes through the whole tokenizer.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ID_BYTES = 4
-CACHED_WORDS = 1 << 19
-_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+$")
+CACHED_WORDS = 1 << 18
+_WORDS = re.compile(r" ?[A-Za-z]++(?![^\x00-\x7F])|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+$")
 _encoders: dict[str, Encoder] = {}
 
 
 class Encoder(dict):
-    """Ids by word; unknown words are encoded on first use."""
+    """Ids by word; unknown words are encoded on first use.
+
+    When full it starts anew, but takes over the words that turn up again.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.earlier: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
+        normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        #: What the model sees of a plain word: with a mark for the space before it or not, in lower case or not.
+        (spaced, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal(" Ab"))
+        self.space, self.lower = spaced[:-2], spaced[-2:] == "ab"
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.earlier = dict(self)
             self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
+        if word in self.earlier:
+            data = self[word] = self.earlier[word]
+            return data
+        letters = word.removeprefix(" ")
+        if letters.isascii() and letters.isalpha():
+            plain = (self.space if len(letters) < len(word) else "") + (letters.lower() if self.lower else letters)
+            ids = [t.id for t in self.tokenizer.model.tokenize(plain)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = data = struct.pack(f"<{len(ids)}I", *ids)
+        return data
 
     def encode(self, text: str) -> bytes:
         """The ids of a text."""
