@@ -53,7 +53,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Place of every piece of every document in sequences of 1,024 tokens."""
-    docs = _table(spark, folder, "documents").select("doc_id", token_ids(F.col("text"), tokenizer_file(tokenizers, "byte_bpe_50k.json"), END_ID).alias("ids"))
+    docs = _table(spark, folder, "documents").select("doc_id", token_ids(F.col("text"), tokenizer_file(tokenizers, "byte_bpe_50k.tiktoken"), END_ID).alias("ids"))
     pieces = packing.cut(docs, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces, SEQUENCE_TOKENS)
 

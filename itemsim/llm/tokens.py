@@ -1,6 +1,10 @@
-"""Token ids of whole texts, through the ``tokenizers`` library.
+"""Token ids of whole texts.
 
-Ids are held as bytes, 32 bits each, little-endian.  Words recur, so each worker
+A tokenizer is given by its file: JSON for the ``tokenizers`` library, or the
+ranks of a byte-level vocabulary (``.tiktoken``) for ``tiktoken``, which gives the
+same ids several times faster.
+
+Ids are held as bytes, 32 bits each, little-endian.  For ``tokenizers``, each worker
 process keeps the ids of the words it has met.  Texts are divided where the
 tokenizers of this kind divide them as well: before white space that follows a
 word, and after a run of ASCII letters.  Such a run goes straight to the
@@ -9,6 +13,7 @@ tokenizer's model; everything else passes through the whole tokenizer.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import struct
@@ -20,7 +25,7 @@ from pyspark.sql import functions as F
 ID_BYTES = 4
 CACHED_WORDS = 1 << 18
 _WORDS = re.compile(r" ?[A-Za-z]++(?![^\x00-\x7F])|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+$")
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[str, Encoder | RankEncoder] = {}
 
 
 class Encoder(dict):
@@ -62,10 +67,27 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, _WORDS.findall(text)))
 
 
-def encoder(definition: str) -> Encoder:
-    """This process's encoder for a tokenizer's JSON definition."""
+class RankEncoder:
+    """Byte-level encoding by ranks; the id after the last rank stands for the end-of-text mark."""
+
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    END_OF_TEXT = "<|endoftext|>"
+
+    def __init__(self, definition: str):
+        import tiktoken
+
+        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in definition.splitlines() if line)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={self.END_OF_TEXT: len(ranks)})
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text."""
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
+
+def encoder(definition: str) -> Encoder | RankEncoder:
+    """This process's encoder for the contents of a tokenizer's file."""
     if definition not in _encoders:
-        _encoders[definition] = Encoder(definition)
+        _encoders[definition] = Encoder(definition) if definition.lstrip().startswith("{") else RankEncoder(definition)
     return _encoders[definition]
 
 
