@@ -38,8 +38,8 @@ from itemsim.session import checkpoint_root
 
 #: Sizes are grouped into classes, each this much wider than the one before.
 SIZE_STEP = 1.25
-#: Parts beyond those that may differ, so that sets need not be joined by parts that are empty in both.
-SPARE_PARTS = 3
+#: Parts beyond those that may differ (so many, and one more for each so many of those), so that sets need not be joined by parts that are empty in both.
+SPARE_PARTS, SPARE_EACH = 4, 12
 #: N-grams of one side of a block pair.
 BLOCK_GRAMS = 1 << 19
 
@@ -80,7 +80,7 @@ def part_codes(grams: np.ndarray, percent: int) -> np.ndarray:
     for level in range(int(_level(size)), int(_level(100 * size // percent)) + 1):
         largest = int(SIZE_STEP ** level + 1e-6)
         differ = (100 - percent) * 2 * largest // (100 + percent)
-        spare = min(differ, SPARE_PARTS)
+        spare = min(differ, SPARE_PARTS + differ // SPARE_EACH)
         parts = differ + 1 + spare
         part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         sums = np.zeros(parts, np.uint64)
@@ -146,16 +146,18 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
     @F.arrow_udf("struct<size:bigint,code:bigint,parts:array<bigint>>")
     def describe(texts: pa.Array) -> pa.Array:
-        sizes, codes, parts = [], [], []
+        sizes, codes, parts, seen = [], [], [], set()
         for s in gram_sets(texts, n):
             sizes.append(len(s))
             codes.append(int(mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s))])).view(np.int64)[0]) if len(s) else None)
-            parts.append(part_codes(s, percent) if len(s) else s)
+            parts.append(part_codes(s, percent) if len(s) and codes[-1] not in seen else s[:0])
+            seen.add(codes[-1])
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(codes, pa.int64()), _lists(parts)], ["size", "code", "parts"])
 
     sets = docs.select(F.col(key).alias("id"), describe(F.col(text)).alias("set")).select("id", "set.*").checkpoint()
 
-    parts = sets.select("code", F.explode("parts").alias("part"))
+    # Dealt by part once, for the count and for the join.
+    parts = sets.select("code", F.explode("parts").alias("part")).repartition("part")
     shared = parts.groupBy("part").agg(F.min("code").alias("least"), F.max("code").alias("most")).where("least != most").select("part", "least")
     clusters = components(parts.join(shared, "part").where("code != least").select(F.col("code").alias("u"), F.col("least").alias("v")))
 
