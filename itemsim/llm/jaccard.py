@@ -154,10 +154,12 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             seen.add(codes[-1])
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(codes, pa.int64()), _lists(parts)], ["size", "code", "parts"])
 
-    sets = docs.select(F.col(key).alias("id"), describe(F.col(text)).alias("set")).select("id", "set.*").checkpoint()
+    # Described twice: signatures take more disk than time.
+    described = docs.select(F.col(key).alias("id"), describe(F.col(text)).alias("set"))
+    sets = described.select("id", "set.size", "set.code").checkpoint()
 
     # Dealt by part once, for the count and for the join.
-    parts = sets.select("code", F.explode("parts").alias("part")).repartition("part")
+    parts = described.select("set.code", F.explode("set.parts").alias("part")).repartition("part")
     shared = parts.groupBy("part").agg(F.min("code").alias("least"), F.max("code").alias("most")).where("least != most").select("part", "least")
     clusters = components(parts.join(shared, "part").where("code != least").select(F.col("code").alias("u"), F.col("least").alias("v")))
 
