@@ -18,15 +18,19 @@ JVM_DOUBLE_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDf
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# White space at the ends of a numeral.
+SPACES = " \t\n\x0b\f\r"
+
+
 def jvm_double(c: Column) -> Column:
     """The double a JVM-style cast reads from ``c``, or NULL when it is not a number."""
-    stripped = F.regexp_replace(F.trim(c), "[dDfF]$", "")
+    stripped = F.regexp_replace(F.btrim(c, F.lit(SPACES)), "[dDfF]$", "")
     return F.when(c.rlike(JVM_DOUBLE_PATTERN), stripped.try_cast("double"))
 
 
 def decimal_value(c: Column) -> Column:
     """The value of a decimal numeral after trimming white space, else NULL."""
-    t = F.trim(c)
+    t = F.btrim(c, F.lit(SPACES))
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 

@@ -641,7 +641,7 @@ def neighbour_category_agreement(spark: SparkSession, folder: str, as_of: int =
         .withColumn("agreement", F.col("same_category_pairs") / F.col("pairs")))
 
 
-def approx_top_k_similar_items(spark: SparkSession, folder: str, k: int = K, probes: int = 3) -> DataFrame:
+def approx_top_k_similar_items(spark: SparkSession, folder: str, k: int = K, probes: int | None = None) -> DataFrame:
     """Approximate top-k neighbours by an inverted-file search over k-means cells."""
     return approximate_top_k(_item_vectors(spark, folder), k, "pak_id", "vector", probes=probes)
 

@@ -265,14 +265,19 @@ def _cell_assigner(centers, probes: int, key: str, vector: str):
     return assign
 
 
+# Share of the cells that an approximate search looks into by default.
+PROBED_SHARE = 0.06
+
+
 def approximate_top_k(vectors: DataFrame, k: int = 10, key: str = "item", vector: str = "vector",
-                      cells: int | None = None, probes: int = 3, seed: int = 17,
+                      cells: int | None = None, probes: int | None = None, seed: int = 17,
                       max_iter: int = 20) -> DataFrame:
     """Approximate ``k`` nearest cosine neighbours by an inverted-file search.
 
     Unit vectors are clustered with MLlib k-means into ``cells`` cells (about
     the square root of the row count by default); every vector is a candidate
-    in its nearest cell and a query in its ``probes`` nearest cells, and the
+    in its nearest cell and a query in its ``probes`` nearest cells (by default a
+    fixed share of all cells, so that recall holds as the table grows), and the
     probed cells are scored exactly by :func:`score_blocks`.  Work per item is
     about ``probes * n / cells`` cosines instead of ``n``.  Only the centroids
     (``cells`` x dimension doubles, bounded by the cell count) reach the
@@ -288,7 +293,7 @@ def approximate_top_k(vectors: DataFrame, k: int = 10, key: str = "item", vector
 
     from itemsim.functions.vectors import vector_normalize
 
-    if k <= 0 or probes <= 0:
+    if k <= 0 or (probes is not None and probes <= 0):
         raise ValueError("k and probes must be positive")
     unit = (vectors.select(F.col(key).cast("string").alias(key), vector,
                            vector_normalize(F.col(vector)).alias("_u"))
@@ -301,6 +306,7 @@ def approximate_top_k(vectors: DataFrame, k: int = 10, key: str = "item", vector
                 [], "item string, rank int, neighbor string, score double")
         n_cells = cells or max(1, int(math.sqrt(n)))
         n_cells = min(n_cells, n)
+        probes = probes or min(n_cells, max(3, math.ceil(PROBED_SHARE * n_cells)))
         model = KMeans(k=n_cells, seed=seed, maxIter=max_iter, featuresCol="_f",
                        initMode="k-means||").fit(unit.select(array_to_vector("_u").alias("_f")))
         centers = [list(map(float, c)) for c in model.clusterCenters()]

@@ -107,12 +107,13 @@ def train_description_vectors(tagged_text: DataFrame, catalog: DataFrame, as_of:
 
 
 def similar_by_keywords(tagged_text: DataFrame, catalog: DataFrame, as_of: int, k: int = 10,
-                        word_vectors: DataFrame | None = None,
+                        word_vectors: DataFrame | None = None, word_dim: int = WORD_DIM,
                         settings: TrainerSettings = TrainerSettings(), window: int = 5,
                         top_n: int = R.TOP_N, digits: int = 6, numbered: bool = True) -> DataFrame:
     """Content job: scored rows ``(id, app_package, sim_apps, stat_date)`` per document.
 
-    ``word_vectors`` supplies the embedding; without it one is trained on all
+    ``word_vectors`` supplies the embedding, of which vectors of ``word_dim``
+    components count; without it one is trained on all
     description words with ``settings``.  Neighbours must carry a different
     display name; a document without usable keywords has no neighbours and is
     nobody's neighbour.
@@ -124,8 +125,7 @@ def similar_by_keywords(tagged_text: DataFrame, catalog: DataFrame, as_of: int,
         vectors = train_description_vectors(tagged_text, catalog, as_of, settings)
         dim = settings.vector_size
     else:
-        vectors = word_vector_table(word_vectors, None)
-        dim = vectors.select(F.size("vector")).first()[0] if vectors.take(1) else WORD_DIM
+        vectors, dim = word_vector_table(word_vectors, word_dim), word_dim
     keywords = keyword_table(docs, top_n).select("doc", "word")
     sums = keyword_vector_sums(docs, keywords, vectors, dim)
     # One searchable row per document copy: copies are separate documents.

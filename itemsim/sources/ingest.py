@@ -1,8 +1,8 @@
 """Ingesting raw log files: schema check, quarantine of unusable rows, day-partitioned output.
 
 Clean rows are written partitioned by ``stat_date`` with dynamic partition
-overwrite, so a run replaces exactly the days present in its input and a rerun
-after a stop produces the same table.  Unusable rows go, with a reason, only to
+overwrite, so a run replaces exactly the days present in its input, in both
+tables, and a rerun after a stop produces the same tables.  Unusable rows go, with a reason, only to
 the quarantine table; clean plus quarantined rows are the input, each once.
 """
 
@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from itemsim.functions.numbers import SPACES
+from itemsim.sources.tables import path_exists
+
 ACTION_LOG_SCHEMA = T.StructType([
     T.StructField("imei", T.StringType()), T.StructField("pak_id", T.StringType()),
     T.StructField("oper_event", T.IntegerType()), T.StructField("oper_time", T.StringType()),
@@ -25,7 +28,7 @@ EVENT_LOG_SCHEMA = T.StructType([
 
 
 def _blank(c: str) -> Column:
-    return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+    return F.col(c).isNull() | (F.btrim(F.col(c), F.lit(SPACES)) == "")
 
 
 def action_log_problem(df: DataFrame | None = None) -> Column:
@@ -67,8 +70,14 @@ def ingest(spark: SparkSession, source: str, declared: T.StructType, problem: Co
         return (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy(date_col))
 
-    writer(raw.where(F.col("reason").isNull()).drop("reason")).parquet(output)
-    writer(raw.where(F.col("reason").isNotNull())).parquet(quarantine)
+    clean, bad = raw.where(F.col("reason").isNull()).drop("reason"), raw.where(F.col("reason").isNotNull())
+    # A day of the input that has no rows for one of the tables is emptied there.
+    counts = raw.groupBy(date_col).agg(F.count_if(F.col("reason").isNull()).alias("clean"), F.count("reason").alias("bad")).collect()
+    for table, rows, part in ((output, clean, "clean"), (quarantine, bad, "bad")):
+        writer(rows).parquet(table)
+        for day in (r[date_col] for r in counts if not r[part]):
+            if path_exists(spark, f"{table}/{date_col}={day}"):
+                rows.drop(date_col).limit(0).write.mode("overwrite").parquet(f"{table}/{date_col}={day}")
     return spark.read.schema(declared).parquet(output).select(*declared.fieldNames())
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from itemsim.operators import interactions as I
+from itemsim.sources.tables import path_exists
 from itemsim.sources.ingest import ACTION_LOG_SCHEMA, EVENT_LOG_SCHEMA
 
 
@@ -58,11 +59,10 @@ def run_stream(stream: DataFrame, sink: str, checkpoint: str, per_batch=None,
 
 
 def _read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    from pyspark.errors import AnalysisException
-    try:
+    """All batches of a sink; a stream that has had no data yet has no sink and gives no rows."""
+    if path_exists(spark, sink):
         return spark.read.parquet(sink)
-    except AnalysisException:
-        return spark.createDataFrame([], schema.add("batch_id", T.IntegerType()))
+    return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())]))
 
 
 # ---------------------------------------------------------------- sequences

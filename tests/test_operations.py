@@ -243,3 +243,26 @@ def test_publishing_jobs_validate_parameters_first(spark):
         jobs.daily_similar_by_action(spark, missing, as_of=20241399)
     with pytest.raises(ValueError, match="unknown source"):
         B.scored_similar("outer_nowhere", 20240614)
+
+
+def test_daily_table_created_again_over_its_folder_keeps_other_days(spark):
+    location = tempfile.mkdtemp(prefix="daily-again-")
+    rows = spark.createDataFrame([("a", "b")], "items string, simitems string")
+    write_daily_partition(rows, "daily_again_test", 20240601, location)
+    spark.sql("DROP TABLE daily_again_test")
+    write_daily_partition(rows, "daily_again_test", 20240602, location)
+    assert {r.stat_date for r in spark.table("daily_again_test").collect()} == {20240601, 20240602}
+
+
+def test_ingesting_a_corrected_day_replaces_it_in_both_tables(spark):
+    root = tempfile.mkdtemp(prefix="ingest-again-")
+
+    def ingest(rows):
+        spark.createDataFrame(rows, G.ACTION_LOG_SCHEMA).write.mode("overwrite").parquet(f"{root}/raw")
+        clean = G.ingest_action_log(spark, f"{root}/raw", f"{root}/out", f"{root}/bad").count()
+        return clean, spark.read.schema(G.ACTION_LOG_SCHEMA).parquet(f"{root}/bad").count()
+
+    good, bad = ("1", "2", 1, "2024-06-01 00:00:00", 20240601), ("\t", "2", 1, "2024-06-01 00:00:00", 20240601)
+    assert ingest([good, bad]) == (1, 1)
+    assert ingest([good, good]) == (2, 0)
+    assert ingest([bad, bad]) == (0, 2)
