@@ -5,7 +5,8 @@
 2. **Clusters.**  Two sets of similarity t or more differ in few n-grams.  When
    n-grams are dealt to more parts than may differ, such sets agree in a whole
    part.  Classes that agree in a part are joined into clusters; no link
-   crosses clusters.
+   crosses clusters.  Tasks join the parts they have before these are
+   shuffled, so a part that countless classes have is sent once by each.
 3. **T-occurrence search.**  Within a cluster, a class that is similar to a
    given one occurs in at least T of the inverted lists of its n-grams.
    Following DivideSkip, the short lists are merged, and the few longest are
@@ -40,6 +41,8 @@ from itemsim.session import checkpoint_root
 SIZE_STEP = 1.25
 #: Parts beyond those that may differ (so many, and one more for each so many of those), so that sets need not be joined by parts that are empty in both.
 SPARE_PARTS, SPARE_EACH = 4, 12
+#: Parts that a task holds before it passes them on, and parts of a bucket.
+HELD_PARTS, BUCKET_PARTS = 1 << 19, 1 << 21
 #: N-grams of one side of a block pair.
 BLOCK_GRAMS = 1 << 19
 
@@ -76,22 +79,58 @@ def part_codes(grams: np.ndarray, percent: int) -> np.ndarray:
     A pair belongs to the size class of its larger set, so a set takes part in
     its own class and in those that a larger partner can be in.
     """
-    size, codes = len(grams), []
+    size, codes, mixed = len(grams), [], mix(grams)
     for level in range(int(_level(size)), int(_level(100 * size // percent)) + 1):
         largest = int(SIZE_STEP ** level + 1e-6)
         differ = (100 - percent) * 2 * largest // (100 + percent)
         spare = min(differ, SPARE_PARTS + differ // SPARE_EACH)
         parts = differ + 1 + spare
+        # Sorted n-grams lie in ascending parts.
         part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, part.astype(np.int64), mix(grams))
-        filled = np.bincount(part.astype(np.int64), minlength=parts) > 0
-        if (~filled).sum() > spare:
-            filled[:] = True
-        codes.append(mix(mix(sums + np.uint64(level)) + np.arange(parts, dtype=np.uint64))[filled])
+        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        filled, sums = part[first], np.add.reduceat(mixed, first)
+        if parts - len(filled) > spare:
+            every = np.zeros(parts, np.uint64)
+            every[filled.astype(np.int64)] = sums
+            filled, sums = np.arange(parts, dtype=np.uint64), every
+        codes.append(mix(mix(sums + np.uint64(level)) + filled))
     return np.concatenate(codes)
 
 
+def class_code(grams: np.ndarray) -> int:
+    """The same number for equal sets, and for no others but by a 64-bit accident."""
+    return int(mix(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))])).view(np.int64)[0])
+
+
+def join_parts(parts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """Each distinct part with the smallest code that has it, and links ``u``, ``v`` from the other codes to that one."""
+    order = np.lexsort((codes, parts))
+    parts, codes = parts[order], codes[order]
+    first = np.concatenate([[True], parts[1:] != parts[:-1]])[:len(parts)]
+    least = codes[first][np.cumsum(first) - 1]
+    other = codes != least
+    return parts[first], codes[first], pa.table({"u": codes[other], "v": least[other]}).group_by(["u", "v"]).aggregate([])
+
+
+def pack_parts(parts: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
+    """The parts of some classes as one row for each bucket that gets any.
+
+    A part that many of the classes have is kept once; each link this leaves out
+    becomes a part that only its two ends have.
+    """
+    codes = np.repeat(np.fromiter(parts, np.int64, len(parts)), [len(p) for p in parts.values()])
+    part, code, links = join_parts(np.concatenate([*parts.values()]).view(np.int64), codes)
+    u, v = links["u"].to_numpy(), links["v"].to_numpy()
+    of_link = mix(mix(u.view(np.uint64)) + v.view(np.uint64)).view(np.int64)
+    part, code = np.concatenate([part, of_link, of_link]), np.concatenate([code, u, v])
+    bucket = part % buckets
+    order = np.lexsort((code, bucket))  # a class's parts side by side compress well
+    filled, first = np.unique(bucket[order], return_index=True)
+    bounds = pa.array(np.append(first, len(part)).astype(np.int32))
+    columns = [pa.array(filled.astype(np.int32)), *(pa.ListArray.from_arrays(bounds, pa.array(x[order])) for x in (part, code))]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "parts", "codes"])
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     bounds = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
     values = np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)
@@ -144,22 +183,36 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     checkpoint_root(spark)
 
-    @F.arrow_udf("struct<size:bigint,code:bigint,parts:array<bigint>>")
+    @F.arrow_udf("struct<size:bigint,code:bigint>")
     def describe(texts: pa.Array) -> pa.Array:
-        sizes, codes, parts, seen = [], [], [], set()
+        sizes, codes = [], []
         for s in gram_sets(texts, n):
             sizes.append(len(s))
-            codes.append(int(mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s))])).view(np.int64)[0]) if len(s) else None)
-            parts.append(part_codes(s, percent) if len(s) and codes[-1] not in seen else s[:0])
-            seen.add(codes[-1])
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(codes, pa.int64()), _lists(parts)], ["size", "code", "parts"])
+            codes.append(class_code(s) if len(s) else None)
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(codes, pa.int64())], ["size", "code"])
 
     sets = docs.select(F.col(key).alias("id"), describe(F.col(text)).alias("set")).select("id", "set.*").checkpoint()
-
-    # Dealt by part once, for the count and for the join.
-    parts = sets.select("code", F.explode("parts").alias("part")).repartition("part")
-    shared = parts.groupBy("part").agg(F.min("code").alias("least"), F.max("code").alias("most")).where("least != most").select("part", "least")
-    clusters = components(parts.join(shared, "part").where("code != least").select(F.col("code").alias("u"), F.col("least").alias("v")))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part_buckets = max(partitions, (sets.agg(F.sum("size")).first()[0] or 0) // BUCKET_PARTS)
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = {}, 0
+        for batch in batches:
+            for s in gram_sets(batch.column(0), n):
+                if len(s) and (code := class_code(s)) not in parts:
+                    parts[code] = part_codes(s, percent)
+                    held += len(parts[code])
+                if held >= HELD_PARTS:
+                    yield pack_parts(parts, part_buckets)
+                    parts, held = {}, 0
+        if parts:
+            yield pack_parts(parts, part_buckets)
+
+    def link(table: pa.Table) -> pa.Table:
+        return join_parts(*(table[c].combine_chunks().flatten().to_numpy() for c in ("parts", "codes")))[2]
+
+    divided = docs.select(text).mapInArrow(divide, "bucket int, parts array<bigint>, codes array<bigint>")
+    clusters = components(divided.groupBy("bucket").applyInArrow(link, "u bigint, v bigint"))
 
     # One document stands for each class of a cluster.
     classes = sets.where("code is not null").groupBy("code").agg(F.min(F.struct("id", "size")).alias("first"))
@@ -167,7 +220,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     blocks = F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int")
     n_blocks = members.groupBy("component").agg(blocks.alias("n_blocks"))
     total = members.agg(F.sum("size")).first()[0] or 0
-    buckets = max(1, 2 * total // BLOCK_GRAMS, min(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (BLOCK_GRAMS >> 5)))
+    buckets = max(1, 2 * total // BLOCK_GRAMS, min(partitions, total // (BLOCK_GRAMS >> 5)))
 
     @F.arrow_udf("array<bigint>")
     def grams(texts: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -82,7 +82,7 @@ class Texts:
 
 
 def slices(column: pa.Array) -> Iterator[Texts]:
-    """The texts of an Arrow column in order, some megabytes at a time; null is an empty text."""
+    """The texts of an Arrow column in order, half a megabyte at a time; null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column, "")

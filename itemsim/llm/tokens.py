@@ -105,4 +105,5 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
         of = encoder(definition)
         return pa.array([of.encode(t.as_py() or "") + end for t in texts], pa.binary())
 
-    return encode(text)
+    # Catalyst repeats a deterministic function for every use of its column.
+    return encode.asNondeterministic()(text)
