@@ -4,8 +4,8 @@
    here on a class counts once, however many copies it has.
 2. **Clusters.**  Two sets of similarity t or more differ in few n-grams.  When
    n-grams are dealt to more parts than may differ, such sets agree in a whole
-   part.  Classes that agree in a part are joined into clusters; no link
-   crosses clusters.  Tasks join the parts they have before these are
+   part.  Classes that agree in a part are joined into clusters, separately
+   for each range of sizes; no link crosses clusters.  Tasks join the parts they have before these are
    shuffled, so a part that countless classes have is sent once by each.
 3. **T-occurrence search.**  Within a cluster, a class that is similar to a
    given one occurs in at least T of the inverted lists of its n-grams.
@@ -73,14 +73,23 @@ def _level(size: np.ndarray | int) -> np.ndarray:
     return np.ceil(np.log(np.maximum(size, 1)) / math.log(SIZE_STEP) - 1e-9).astype(np.int64)
 
 
-def part_codes(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Codes such that any two sets of ``percent`` similarity share at least one.
+def levels(size: int, percent: int) -> range:
+    """The size classes that a set takes part in: its own, and those that a larger partner can be in.
 
-    A pair belongs to the size class of its larger set, so a set takes part in
-    its own class and in those that a larger partner can be in.
+    A pair belongs to the size class of its larger set.
     """
-    size, codes, mixed = len(grams), [], mix(grams)
-    for level in range(int(_level(size)), int(_level(100 * size // percent)) + 1):
+    return range(int(_level(size)), int(_level(100 * size // percent)) + 1)
+
+
+def node(code: int, level: int) -> int:
+    """A number for the class ``code`` within a size class."""
+    return code ^ (level << 56)
+
+
+def part_codes(grams: np.ndarray, percent: int) -> dict[int, np.ndarray]:
+    """By size class, codes such that any two sets of ``percent`` similarity share at least one."""
+    size, codes, mixed = len(grams), {}, mix(grams)
+    for level in levels(size, percent):
         largest = int(SIZE_STEP ** level + 1e-6)
         differ = (100 - percent) * 2 * largest // (100 + percent)
         spare = min(differ, SPARE_PARTS + differ // SPARE_EACH)
@@ -93,8 +102,8 @@ def part_codes(grams: np.ndarray, percent: int) -> np.ndarray:
             every = np.zeros(parts, np.uint64)
             every[filled.astype(np.int64)] = sums
             filled, sums = np.arange(parts, dtype=np.uint64), every
-        codes.append(mix(mix(sums + np.uint64(level)) + filled))
-    return np.concatenate(codes)
+        codes[level] = mix(mix(sums + np.uint64(level)) + filled)
+    return codes
 
 
 def class_code(grams: np.ndarray) -> int:
@@ -113,9 +122,9 @@ def join_parts(parts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def pack_parts(parts: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
-    """The parts of some classes as one row for each bucket that gets any.
+    """The parts of some nodes as one row for each bucket that gets any.
 
-    A part that many of the classes have is kept once; each link this leaves out
+    A part that many of the nodes have is kept once; each link this leaves out
     becomes a part that only its two ends have.
     """
     codes = np.repeat(np.fromiter(parts, np.int64, len(parts)), [len(p) for p in parts.values()])
@@ -124,7 +133,7 @@ def pack_parts(parts: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
     of_link = mix(mix(u.view(np.uint64)) + v.view(np.uint64)).view(np.int64)
     part, code = np.concatenate([part, of_link, of_link]), np.concatenate([code, u, v])
     bucket = part % buckets
-    order = np.lexsort((code, bucket))  # a class's parts side by side compress well
+    order = np.lexsort((code, bucket))  # a node's parts side by side compress well
     filled, first = np.unique(bucket[order], return_index=True)
     bounds = pa.array(np.append(first, len(part)).astype(np.int32))
     columns = [pa.array(filled.astype(np.int32)), *(pa.ListArray.from_arrays(bounds, pa.array(x[order])) for x in (part, code))]
@@ -183,13 +192,14 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     checkpoint_root(spark)
 
-    @F.arrow_udf("struct<size:bigint,code:bigint>")
+    @F.arrow_udf("struct<size:bigint,code:bigint,nodes:array<bigint>>")
     def describe(texts: pa.Array) -> pa.Array:
-        sizes, codes = [], []
+        sizes, codes, nodes = [], [], []
         for s in gram_sets(texts, n):
             sizes.append(len(s))
             codes.append(class_code(s) if len(s) else None)
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(codes, pa.int64())], ["size", "code"])
+            nodes.append([node(codes[-1], level) for level in levels(len(s), percent)] if len(s) else [])
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(codes, pa.int64()), pa.array(nodes, pa.list_(pa.int64()))], ["size", "code", "nodes"])
 
     sets = docs.select(F.col(key).alias("id"), describe(F.col(text)).alias("set")).select("id", "set.*").checkpoint()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -199,9 +209,11 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         parts, held = {}, 0
         for batch in batches:
             for s in gram_sets(batch.column(0), n):
-                if len(s) and (code := class_code(s)) not in parts:
-                    parts[code] = part_codes(s, percent)
-                    held += len(parts[code])
+                code = class_code(s) if len(s) else None
+                if len(s) and node(code, int(_level(len(s)))) not in parts:
+                    for level, codes in part_codes(s, percent).items():
+                        parts[node(code, level)] = codes
+                        held += len(codes)
                 if held >= HELD_PARTS:
                     yield pack_parts(parts, part_buckets)
                     parts, held = {}, 0
@@ -215,8 +227,9 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     clusters = components(divided.groupBy("bucket").applyInArrow(link, "u bigint, v bigint"))
 
     # One document stands for each class of a cluster.
-    classes = sets.where("code is not null").groupBy("code").agg(F.min(F.struct("id", "size")).alias("first"))
-    members = clusters.join(classes, F.col("node") == F.col("code")).select("code", "component", "first.*").checkpoint()
+    classes = sets.where("code is not null").groupBy("code").agg(F.min(F.struct("id", "size", "nodes")).alias("first"))
+    placeable = classes.select("code", "first.id", "first.size", F.explode("first.nodes").alias("node"))
+    members = clusters.join(placeable, "node").select("code", "component", "id", "size").checkpoint()
     blocks = F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int")
     n_blocks = members.groupBy("component").agg(blocks.alias("n_blocks"))
     total = members.agg(F.sum("size")).first()[0] or 0
