@@ -39,8 +39,8 @@ from itemsim.session import checkpoint_root
 
 #: Sizes are grouped into classes, each this much wider than the one before.
 SIZE_STEP = 1.25
-#: Parts beyond those that may differ (so many, and one more for each so many of those), so that sets need not be joined by parts that are empty in both.
-SPARE_PARTS, SPARE_EACH = 4, 12
+#: Parts beyond those that may differ, one for each so many of those.  As many parts with the fewest n-grams can be left out.
+SPARE_EACH = 3
 #: Parts that a task holds before it passes them on, and parts of a bucket.
 HELD_PARTS, BUCKET_PARTS = 1 << 19, 1 << 21
 #: N-grams of one side of a block pair.
@@ -87,22 +87,24 @@ def node(code: int, level: int) -> int:
 
 
 def part_codes(grams: np.ndarray, percent: int) -> dict[int, np.ndarray]:
-    """By size class, codes such that any two sets of ``percent`` similarity share at least one."""
+    """By size class, codes such that any two sets of ``percent`` similarity share at least one.
+
+    Similar sets agree in more parts than are spare.  The fullest of these is
+    never among the spare ones that either set leaves out.  Small parts would
+    also agree in sets that share no more than a passage.
+    """
     size, codes, mixed = len(grams), {}, mix(grams)
     for level in levels(size, percent):
         largest = int(SIZE_STEP ** level + 1e-6)
         differ = (100 - percent) * 2 * largest // (100 + percent)
-        spare = min(differ, SPARE_PARTS + differ // SPARE_EACH)
-        parts = differ + 1 + spare
+        parts = differ + 1 + differ // SPARE_EACH
         # Sorted n-grams lie in ascending parts.
-        part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        part = (((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        filled, sums = part[first], np.add.reduceat(mixed, first)
-        if parts - len(filled) > spare:
-            every = np.zeros(parts, np.uint64)
-            every[filled.astype(np.int64)] = sums
-            filled, sums = np.arange(parts, dtype=np.uint64), every
-        codes[level] = mix(mix(sums + np.uint64(level)) + filled)
+        sums = np.zeros(parts, np.uint64)
+        sums[part[first]] = np.add.reduceat(mixed, first)
+        fullest = np.argsort(np.bincount(part, minlength=parts) * parts + np.arange(parts))[-(differ + 1):]
+        codes[level] = mix(mix(sums[fullest] + np.uint64(level)) + fullest.astype(np.uint64))
     return codes
 
 
