@@ -249,6 +249,26 @@ def cold_item_coverage(spark: SparkSession, folder: str, as_of: int = AS_OF,
         .withColumn("cold_items", F.col("catalog_items") - F.col("in_vocabulary")))
 
 
+def daily_list_stability(spark: SparkSession, folder: str, as_of: int = AS_OF) -> DataFrame:
+    """Share of each item's published neighbours still listed the next day, per day and segment.
+
+    ``items`` have neighbours on ``stat_date``; ``gone`` of them have no list the
+    next day and count as 0.  Days that no run follows are left out.
+    """
+    seg = (scan_snapshot(_t(spark, folder, "app_catalog"), as_of)
+           .select(F.col("pak_id").alias("items"), I.category_segment(F.col("app_category_id")).alias("segment"))
+           .where(F.col("segment").isNotNull()).distinct())
+    near = F.array_remove(F.array_distinct(F.flatten(F.collect_set(F.split("simitems", ",")))), "")
+    lists = _t(spark, folder, "serving_lists").groupBy("stat_date", "items").agg(near.alias("near"))
+    day_before = F.date_format(F.date_sub(F.to_date(F.col("stat_date").cast("string"), "yyyyMMdd"), 1), "yyyyMMdd")
+    later = lists.select(day_before.cast("bigint").alias("stat_date"), "items", F.col("near").alias("later"))
+    share = F.coalesce(F.size(F.array_intersect("near", "later")) / F.size("near"), F.lit(0.0))
+    return (lists.where(F.size("near") > 0).join(later.select("stat_date").distinct(), "stat_date", "left_semi")
+            .join(later, ["stat_date", "items"], "left").join(seg, "items").groupBy("stat_date", "segment").agg(
+                F.count(F.lit(1)).alias("items"), F.count(F.when(F.col("later").isNull(), 1)).alias("gone"),
+                F.avg(share).alias("stability")))
+
+
 def approx_distinct_items_by_segment(spark: SparkSession, folder: str, as_of: int = AS_OF,
                                      rsd: float = 0.01) -> DataFrame:
     """Estimated distinct items per arrival day and segment over the whole action log."""

@@ -351,6 +351,20 @@ SELECT q.app_category_id, q.pak_id AS item, c.pak_id AS neighbor,
 FROM cv q JOIN cv c ON q.app_category_id = c.app_category_id AND q.pak_id <> c.pak_id
 WHERE q.norm > 0 AND c.norm > 0"""
 
+DAILY_LIST_STABILITY_SQL = """
+with rows as (select distinct strptime(stat_date::varchar, '%Y%m%d')::date as day, stat_date, items from serving_lists),
+near as (select distinct strptime(stat_date::varchar, '%Y%m%d')::date as day, items, n
+         from (select stat_date, items, unnest(string_split(simitems, ',')) as n from serving_lists) where n <> ''),
+seg as (select distinct pak_id, case when app_category_id between 1 and 33 then 'app' else 'game' end as segment
+        from app_catalog where stat_date = 20240614 and app_category_id between 1 and 50),
+kept as (select a.day, a.items, avg((b.n is not null)::int) as share
+         from near a left join near b on b.day = a.day + 1 and b.items = a.items and b.n = a.n group by all)
+select r.stat_date, segment, count(*) as items, count(*) filter (where l.items is null) as gone, avg(share) as stability
+from kept k join rows r using (day, items) join seg on pak_id = k.items
+left join rows l on l.day = k.day + 1 and l.items = k.items
+where k.day + 1 in (select day from rows) group by all
+"""
+
 _FREQUENT_QUERIES = f"""
 SELECT v.* FROM ({_USABLE_ITEM_VECTORS}) v
 JOIN (SELECT item, count(*) AS freq FROM ({_action_events()}) GROUP BY item) f ON f.item = v.pak_id
@@ -476,4 +490,5 @@ QUERIES: dict[str, str] = {
     "publish_similar_from_item_vectors": PUBLISH_SIMILAR_FROM_ITEM_VECTORS_SQL,
     "neighbour_category_agreement": NEIGHBOUR_CATEGORY_AGREEMENT_SQL,
     "cold_item_coverage": COLD_ITEM_COVERAGE_SQL,
+    "daily_list_stability": DAILY_LIST_STABILITY_SQL,
 }

@@ -8,7 +8,7 @@ from collections import Counter
 from decimal import Decimal
 
 TABLES = ("action_log", "event_log", "app_catalog", "application", "package_map",
-          "tagged_text", "item_vectors", "word_vectors")
+          "tagged_text", "item_vectors", "word_vectors", "serving_lists")
 
 
 def duck_connect(folder: str):
