@@ -142,12 +142,6 @@ def pack_parts(parts: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["bucket", "parts", "codes"])
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    bounds = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
-    values = np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))
-
-
 def similar_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """A spanning forest of the links among ``sets``, as pairs of their numbers; T-occurrence search with DivideSkip."""
     sizes = np.array([len(s) for s in sets])
@@ -237,24 +231,19 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     total = members.agg(F.sum("size")).first()[0] or 0
     buckets = max(1, 2 * total // BLOCK_GRAMS, min(partitions, total // (BLOCK_GRAMS >> 5)))
 
-    @F.arrow_udf("array<bigint>")
-    def grams(texts: pa.Array) -> pa.Array:
-        return _lists(list(gram_sets(texts, n)))
-
     own = F.pmod(F.xxhash64("code"), F.col("n_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     placed = (members.join(n_blocks, "component").withColumn("own", own).withColumn("other", other)
               .where("n_blocks = 1 or own != other").select("code", "id", "own", F.when(F.col("n_blocks") > 1, F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
                       .otherwise(F.pmod(F.xxhash64("component"), F.lit(buckets))).alias("bucket"))
               .groupBy("code", "id").agg(F.collect_set("bucket").alias("buckets")))
+    # Texts compress well on their way, hashes of n-grams do not.
     rows = (docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(placed, F.col("doc").eqNullSafe(F.col("id")))
-            .select("code", "buckets", grams("text").alias("grams")).select("code", F.explode("buckets").alias("bucket"), "grams"))
+            .select("code", F.explode("buckets").alias("bucket"), "text"))
 
     def search(table: pa.Table) -> pa.Table:
         codes = table["code"].to_numpy()
-        column = table["grams"].combine_chunks()
-        bounds, values = column.offsets.to_numpy(), column.values.to_numpy().view(np.uint64)
-        links = similar_links([values[a:b] for a, b in zip(bounds[:-1], bounds[1:])], percent)
+        links = similar_links(list(gram_sets(table["text"], n)), percent)
         return pa.table({"u": codes[links[:, 0]], "v": codes[links[:, 1]]})
 
     found = components(rows.groupBy("bucket").applyInArrow(search, "u bigint, v bigint"))
