@@ -8,7 +8,8 @@ Ids are held as bytes, 32 bits each, little-endian.  For ``tokenizers``, each wo
 process keeps the ids of the words it has met.  Texts are divided where the
 tokenizers of this kind divide them as well: before white space that follows a
 word, and after a run of ASCII letters.  Such a run goes straight to the
-tokenizer's model; everything else passes through the whole tokenizer.
+tokenizer's model; everything else passes through the whole tokenizer.  Where a
+tokenizer ignores case and white space, so do the words that are kept.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import base64
 import os
 import re
 import struct
+import unicodedata
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,6 +27,9 @@ from pyspark.sql import functions as F
 ID_BYTES = 4
 CACHED_WORDS = 1 << 18
 _WORDS = re.compile(r" ?[A-Za-z]++(?![^\x00-\x7F])|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+$")
+#: Words in lower case without white space; a run of Latin letters ends where ASCII goes on.
+_BARE_WORDS = re.compile(r"[a-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7F])|[\S\x1c-\x1f]+")
+_PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _encoders: dict[str, Encoder | RankEncoder] = {}
 
 
@@ -45,6 +50,10 @@ class Encoder(dict):
         #: What the model sees of a plain word: with a mark for the space before it or not, in lower case or not.
         (spaced, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal(" Ab"))
         self.space, self.lower = spaced[:-2], spaced[-2:] == "ab"
+        #: What it sees of each letter of a bare word.
+        letters = [chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha()]
+        self.letters = {ord(c): "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal(c))) for c in letters}
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -54,8 +63,8 @@ class Encoder(dict):
             data = self[word] = self.earlier[word]
             return data
         letters = word.removeprefix(" ")
-        if letters.isascii() and letters.isalpha():
-            plain = (self.space if len(letters) < len(word) else "") + (letters.lower() if self.lower else letters)
+        if _PLAIN.fullmatch(letters):
+            plain = (self.space if len(letters) < len(word) else "") + (letters.lower() if self.lower else letters).translate(self.letters)
             ids = [t.id for t in self.tokenizer.model.tokenize(plain)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
@@ -64,6 +73,11 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text."""
+        if self.lower and not self.space:
+            lower = text.encode().lower().decode()  # ASCII letters only
+            # Accents may compose with one case of a letter alone, and marks such as the end of a text keep their case.
+            if all(unicodedata.is_normalized("NFC", t) for t in (text, lower)) and not any(m in lower for m in self.marks):
+                return b"".join(map(self.__getitem__, _BARE_WORDS.findall(lower)))
         return b"".join(map(self.__getitem__, _WORDS.findall(text)))
 
 
