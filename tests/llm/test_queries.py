@@ -67,6 +67,16 @@ def test_personal_data(spark, folder, docs):
     same(queries.personal_data(spark, folder), expected, ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256"])
 
 
+def test_personal_data_of_every_kind_is_learnt_from_few_formats(spark, monkeypatch):
+    from itemsim.llm import pii
+
+    monkeypatch.setattr(pii, "TRAINING_SPANS", 1600)
+    # Made-up personal data, and a number that only looks like it.
+    texts = ["mail a.b@example.com now", "from 10.0.0.1 now", "card 4111 1111 1111 1111 now", "call +1 555 010 0199 now", *["paid 2024 1000 2000 now"] * 6]
+    docs = spark.createDataFrame([(i, texts[i % 10]) for i in range(6000)], "doc_id long, text string")
+    assert set(pii.train(docs)[1]) == set(pii.KINDS)
+
+
 def test_token_store(spark, folder, docs):
     ordered = sorted(docs, key=lambda d: d["doc_id"])
     ids, at, expected = brute.tokens(ordered, tokenizer("word_bpe_49k.json")), 0, []
