@@ -2,7 +2,8 @@
 
 A tokenizer is given by its file: JSON for the ``tokenizers`` library, or the
 ranks of a byte-level vocabulary (``.tiktoken``) for ``tiktoken``, which gives the
-same ids several times faster.
+same ids several times faster.  Beside the ranks lies the JSON of the same
+vocabulary, for texts with more white space in a row than ``tiktoken`` can take.
 
 Ids are held as bytes, 32 bits each, little-endian.  For ``tokenizers``, each worker
 process keeps the ids of the words it has met.  Texts are divided where the
@@ -19,17 +20,27 @@ import os
 import re
 import struct
 import unicodedata
+from functools import cached_property
+from pathlib import Path
+from typing import TYPE_CHECKING
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 ID_BYTES = 4
 CACHED_WORDS = 1 << 18
 _WORDS = re.compile(r" ?[A-Za-z]++(?![^\x00-\x7F])|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+$")
 #: Words in lower case without white space; a run of Latin letters ends where ASCII goes on.
 _BARE_WORDS = re.compile(r"[a-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7F])|[\S\x1c-\x1f]+")
 _PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: ``tiktoken`` fails on about 1,000,000 white-space characters in a row.
+LONG_SPACE = 500_000
+_LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 _encoders: dict[str, Encoder | RankEncoder] = {}
 
 
@@ -87,36 +98,47 @@ class RankEncoder:
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     END_OF_TEXT = "<|endoftext|>"
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, json: str):
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in definition.splitlines() if line)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={self.END_OF_TEXT: len(ranks)})
+        self.json = json
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The same vocabulary in ``tokenizers``."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.json)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text."""
+        if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
-def encoder(definition: str) -> Encoder | RankEncoder:
-    """This process's encoder for the contents of a tokenizer's file."""
+def encoder(definition: str, json: str = "") -> Encoder | RankEncoder:
+    """This process's encoder for the contents of a tokenizer's file; ranks need the ``json`` of their vocabulary too."""
     if definition not in _encoders:
-        _encoders[definition] = Encoder(definition) if definition.lstrip().startswith("{") else RankEncoder(definition)
+        _encoders[definition] = Encoder(definition) if definition.lstrip().startswith("{") else RankEncoder(definition, json)
     return _encoders[definition]
 
 
 def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
     """The text's ids with ``end_id`` after them, as bytes; null is an empty text.
 
-    The driver reads the tokenizer's file, so executors need no access to it.
+    The driver reads the tokenizer's files, so executors need no access to them.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = f.read()
+    name, kind = os.path.splitext(tokenizer_file)
+    files = [tokenizer_file, f"{name}.json"] if kind == ".tiktoken" else [tokenizer_file]
+    definitions = [Path(f).read_text(encoding="utf-8") for f in files]
     end = end_id.to_bytes(ID_BYTES, "little")
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        of = encoder(definition)
+        of = encoder(*definitions)
         return pa.array([of.encode(t.as_py() or "") + end for t in texts], pa.binary())
 
     # Catalyst repeats a deterministic function for every use of its column.
