@@ -20,7 +20,8 @@ of n-grams whatever the size of a cluster.
 
 Defined cases: a text of fewer than ``n`` words has its whole sequence as its
 only n-gram; null, empty and white-space texts have none and link with nothing;
-rows with equal ids count as one document.
+rows with equal or null ids are grouped each by its own text; a null id is the
+smallest of a group only if the group has no other.
 """
 
 from __future__ import annotations
@@ -197,7 +198,9 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             nodes.append([node(codes[-1], level) for level in levels(len(s), percent)] if len(s) else [])
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(codes, pa.int64()), pa.array(nodes, pa.list_(pa.int64()))], ["size", "code", "nodes"])
 
-    sets = docs.select(F.col(key).alias("id"), describe(F.col(text)).alias("set")).select("id", "set.*").checkpoint()
+    # Ids may be null or repeat with other texts, so a row is known by its id and text.
+    row = F.xxhash64(key, text).alias("row")
+    sets = docs.select(F.col(key).alias("id"), row, describe(F.col(text)).alias("set")).select("id", "row", "set.*").checkpoint()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     part_buckets = max(partitions, (sets.agg(F.sum("size")).first()[0] or 0) // BUCKET_PARTS)
 
@@ -222,10 +225,11 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     divided = docs.select(text).mapInArrow(divide, "bucket int, parts array<bigint>, codes array<bigint>")
     clusters = components(divided.groupBy("bucket").applyInArrow(link, "u bigint, v bigint"))
 
-    # One document stands for each class of a cluster.
-    classes = sets.where("code is not null").groupBy("code").agg(F.min(F.struct("id", "size", "nodes")).alias("first"))
-    placeable = classes.select("code", "first.id", "first.size", F.explode("first.nodes").alias("node"))
-    members = clusters.join(placeable, "node").select("code", "component", "id", "size").checkpoint()
+    # One row stands for each class of a cluster, if possible one that doesn't repeat.
+    distinct = sets.where("code is not null").groupBy("code", "row").agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.min(F.struct("size", "nodes")).alias("set"))
+    classes = distinct.groupBy("code").agg(F.min("id").alias("id"), F.min(F.struct("copies", "row", "set")).alias("first"))
+    placeable = classes.select("code", "first.row", (F.col("first.copies") > 1).alias("repeats"), "first.set.size", F.explode("first.set.nodes").alias("node"))
+    members = clusters.join(placeable, "node").select("code", "component", "row", "repeats", "size").checkpoint()
     blocks = F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int")
     n_blocks = members.groupBy("component").agg(blocks.alias("n_blocks"))
     total = members.agg(F.sum("size")).first()[0] or 0
@@ -234,11 +238,12 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     own = F.pmod(F.xxhash64("code"), F.col("n_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     placed = (members.join(n_blocks, "component").withColumn("own", own).withColumn("other", other)
-              .where("n_blocks = 1 or own != other").select("code", "id", "own", F.when(F.col("n_blocks") > 1, F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
+              .where("n_blocks = 1 or own != other").select("code", "row", "repeats", F.when(F.col("n_blocks") > 1, F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
                       .otherwise(F.pmod(F.xxhash64("component"), F.lit(buckets))).alias("bucket"))
-              .groupBy("code", "id").agg(F.collect_set("bucket").alias("buckets")))
+              .groupBy("code", "row", "repeats").agg(F.collect_set("bucket").alias("buckets")))
     # Texts compress well on their way, hashes of n-grams do not.
-    rows = (docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(placed, F.col("doc").eqNullSafe(F.col("id")))
+    texts = docs.select(row, F.col(text).alias("text")).join(placed, "row").select("code", "repeats", "buckets", "text")
+    rows = (texts.where("not repeats").union(texts.where("repeats").dropDuplicates(["code"]))
             .select("code", F.explode("buckets").alias("bucket"), "text"))
 
     def search(table: pa.Table) -> pa.Table:
@@ -248,7 +253,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
     found = components(rows.groupBy("bucket").applyInArrow(search, "u bigint, v bigint"))
 
-    linked = classes.join(found, F.col("code") == F.col("node"), "left").select("code", F.coalesce("component", "code").alias("component"), F.col("first.id").alias("id"))
+    linked = classes.join(found, F.col("code") == F.col("node"), "left").select("code", F.coalesce("component", "code").alias("component"), "id")
     least = linked.groupBy("component").agg(F.min("id").alias("component_id"))
     of_class = linked.join(least, "component").select(F.col("code").alias("class"), "component_id")
     return (sets.join(of_class, F.col("code") == F.col("class"), "left")

@@ -48,6 +48,15 @@ def test_near_duplicates_in_blocks(spark, folder, docs, monkeypatch):
     same(jaccard.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")), brute.near_duplicates(docs, 5, 80))
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    from itemsim.llm import jaccard
+
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(100)) for name in "abcd")
+    rows = [(None, a, 5), (None, a, 5), (None, b, 9), (5, f"{a} end", 5), (9, f"{b} end", 9), (20, c, 15), (20, d, 16), (15, f"{c} end", 15), (16, f"{d} end", 16), (None, "x y z", 30), (30, "x y z", 30)]
+    found = jaccard.near_duplicates(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"))
+    assert collections.Counter((r.doc_id, r.component_id) for r in found.collect()) == collections.Counter((i, least) for i, _, least in rows)
+
+
 def test_similar_embeddings(spark, folder):
     same(queries.similar_embeddings(spark, folder), brute.similar_vectors(pq.read_table(f"{folder}/embeddings.parquet").to_pylist()))
 
