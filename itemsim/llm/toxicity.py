@@ -32,7 +32,6 @@ from itemsim.llm.texts import Texts, slices
 from itemsim.session import checkpoint_root
 
 TRAINING_DOCS = 20_000
-MAX_TERMS = 300
 #: Least log-likelihood ratio of a term; chance alone gives 30 to about one word in twenty million.
 MIN_EVIDENCE = 30.0
 #: Shorter terms have too many innocent neighbours.
@@ -172,7 +171,7 @@ def train(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", label
     rate, clean = toxic / n, F.col("n") - F.col("toxic")
     evidence = 2 * (F.col("toxic") * F.log(F.col("toxic") / (F.col("n") * rate)) + F.when(clean > 0, clean * F.log(clean / (F.col("n") * (1 - rate)))).otherwise(0.0))
     lexicon = counts.where(F.col("toxic") > 0.8 * F.col("n")).withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
-    terms = {r["word"]: len(r["word"].encode()) >= MIN_FUZZY_BYTES for r in lexicon.orderBy(F.desc("evidence"), "word").limit(MAX_TERMS).collect()}
+    terms = {r["word"]: len(r["word"].encode()) >= MIN_FUZZY_BYTES for r in lexicon.orderBy(F.desc("evidence"), "word").collect()}
 
     # Misspellings count only for terms whose neighbours in the training texts aren't innocent words.
     shared = spark.sparkContext.broadcast(Matcher.of(terms))

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import importlib.util
+import itertools
 import os
 
 import pyarrow.parquet as pq
@@ -142,6 +143,15 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert n[1, 1] > 0.8 * (n[1, 1] + n[1, 0]) and n[1, 1] > 0.9 * (n[1, 1] + n[0, 1])
 
 
+def test_every_term_with_evidence_is_in_the_lexicon(spark):
+    from itemsim.llm import toxicity
+
+    # Made-up terms, all in each toxic document.
+    terms = {"".join(t) for t in itertools.product("abcdefgh", repeat=3)}
+    rows = [(i, " ".join(terms) if i % 10 == 0 else "plain words", int(i % 10 == 0)) for i in range(400)]
+    assert set(toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).terms) == terms
+
+
 @pytest.mark.parametrize("name", ["mixed_sources", "packed_documents", "stored_tokens", "personal_data", "unshared_lines", "quality_ledger", "judged_urls", "similar_embeddings", "toxicity_scores", "near_duplicate_documents"])
 def test_empty_tables(spark, empty_folder, name):
     assert getattr(queries, name)(spark, empty_folder).count() == 0
