@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from itemsim.llm import embeddings, jaccard, lines, mixing, packing, pii, quality, token_store, toxicity, urls
+from itemsim.llm import credentials, embeddings, jaccard, lines, mixing, packing, pii, quality, token_store, toxicity, urls
 from itemsim.llm.tokens import token_ids
 
 END_ID = 2
@@ -81,6 +81,18 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(joined(F.col("sure")), 256).alias("base_sha256"), joined(F.col("personal_data")).alias("spans"))
 
 
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the sure spans by kind, and all spans."""
+    scanned = credentials.scan(_table(spark, folder, "documents").select("doc_id", "text")).drop("text").checkpoint()
+    found = credentials.tag(scanned, credentials.train(scanned)).withColumn("sure", F.filter("secrets", lambda s: s["kind"] != credentials.OTHER))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("sure", _is(k))).cast("bigint").alias(f"n_{k}") for k in credentials.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("sure"), 256).alias("base_sha256"), joined("secrets").alias("spans"))
+
+
 def unshared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the lines that three or more documents share."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
