@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from itemsim.llm import credentials, embeddings, jaccard, lines, mixing, packing, pii, quality, token_store, toxicity, urls
+from itemsim.llm import credentials, embeddings, jaccard, lines, mixing, packing, pii, quality, search, token_store, toxicity, urls
 from itemsim.llm.tokens import token_ids
+from itemsim.session import fresh_checkpoint_folder
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
@@ -93,6 +94,14 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(joined("sure"), 256).alias("base_sha256"), joined("secrets").alias("spans"))
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    index = fresh_checkpoint_folder(spark, "search-index")
+    search.build_index(docs, index)
+    return search.search(spark, index, docs, _table(spark, folder, "benchmark"))
+
+
 def unshared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the lines that three or more documents share."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
