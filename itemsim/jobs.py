@@ -28,12 +28,14 @@ from itemsim.operators import interactions as I
 from itemsim.operators import sequences as S
 from itemsim.operators import text as X
 from itemsim.operators import textrank as R
+from itemsim.operators.cooccurrence import co_used_neighbours
 from itemsim.operators.embedding import TrainerSettings, train_by_segment, train_embeddings
 from itemsim.operators.neighbors import (approximate_top_k, cosine_pairs, top_k_similar,
                                          usable_vectors)
 from itemsim.operators.vector_store import load_embeddings, lookup_vectors, save_embeddings
 from itemsim.plans import behaviour as B
 from itemsim.plans import content as C
+from itemsim.plans import served as V
 from itemsim.plans.publish import id_list_rows, scored_rows
 from itemsim.session import checkpoint_root, warehouse_root
 from itemsim.sources import ingest as G
@@ -269,6 +271,12 @@ def daily_list_stability(spark: SparkSession, folder: str, as_of: int = AS_OF) -
                 F.avg(share).alias("stability")))
 
 
+def next_install_hit_rate(spark: SparkSession, folder: str, as_of: int = AS_OF, days: int = DAYS) -> DataFrame:
+    """How often the next app that a user installs stands in the list served for the app before, per day and segment."""
+    events = _client(spark, folder, as_of, days, "install", keep_day=True)
+    return V.hit_rates(V.next_item_trials(events), _t(spark, folder, "serving_lists"))
+
+
 def approx_distinct_items_by_segment(spark: SparkSession, folder: str, as_of: int = AS_OF,
                                      rsd: float = 0.01) -> DataFrame:
     """Estimated distinct items per arrival day and segment over the whole action log."""
@@ -386,6 +394,19 @@ def scored_similar_inner_game(spark: SparkSession, folder: str, as_of: int = AS_
     return _scored(spark, folder, "inner_game", as_of, k, settings, query_limit=query_limit)
 
 
+def co_action_neighbours(spark: SparkSession, folder: str, as_of: int = AS_OF, min_count: int = MIN_COUNT, k: int = K) -> DataFrame:
+    """Baseline without a model: the items that share most users with each item of the action job's vocabulary."""
+    events = action_interactions(spark, folder, as_of)
+    used = S.in_vocabulary_events(events, S.build_vocabulary(events, min_count, with_index=False))
+    return co_used_neighbours(used.select("segment", "user", "item").distinct(), k)
+
+
+def recommend_for_devices(spark: SparkSession, folder: str, as_of: int = AS_OF, k: int = K) -> DataFrame:
+    """Ten items for each device and segment that it has not used, from the day's lists of the items it has."""
+    members = catalog_segments(spark, folder, as_of).where(F.col("segment").isNotNull()).select("segment", F.col("pak_id").alias("item"))
+    return V.recommendations(action_interactions(spark, folder, as_of), _t(spark, folder, "serving_lists"), members, as_of, k)
+
+
 # ---------------------------------------------------------------- text and keywords
 def _text_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _t(spark, folder, "tagged_text").where(F.col("pos_text").isNotNull())

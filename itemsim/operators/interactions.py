@@ -135,22 +135,24 @@ def package_dimension(application: DataFrame, package_map: DataFrame, as_of: int
 def client_interactions(event_log: DataFrame, application: DataFrame, package_map: DataFrame,
                         as_of: int, days: int | None = 7, kind: str = "install",
                         keyed_by: str = "packageid", segments: tuple[str, ...] | None = None,
-                        store_client: str = STORE_CLIENT, game_client: str = GAME_CLIENT) -> DataFrame:
+                        store_client: str = STORE_CLIENT, game_client: str = GAME_CLIENT,
+                        start: int | None = None, keep_day: bool = False) -> DataFrame:
     """Segmented events of the client log through the application and package snapshots.
 
     ``kind`` is ``'install'`` or ``'detail_view'``; ``days`` is the lookback
-    (``None`` reads every partition); ``keyed_by`` is ``'packageid'`` (decimal
-    text) or ``'fname'`` (application name, same-name apps merge).
+    (``None`` reads every partition) and ``start`` a first day in its place; ``keyed_by`` is ``'packageid'`` (decimal
+    text) or ``'fname'`` (application name, same-name apps merge).  ``keep_day``
+    keeps the log's ``stat_date`` as a fifth column.
     """
     if kind not in ("install", "detail_view"):
         raise ValueError("kind must be 'install' or 'detail_view'")
     if keyed_by not in ("packageid", "fname"):
         raise ValueError("keyed_by must be 'packageid' or 'fname'")
-    log = event_log if days is None else scan_lookback(event_log, as_of, days)
+    log = event_log if days is None else scan_lookback(event_log, as_of, days, start)
     log = install_events(log) if kind == "install" else detail_view_events(log)
     log = (valid_device_events(log)
            .where(F.col("umid").isNotNull() & F.col("event_tm").isNotNull())
-           .select("umid", "app_name", "event_tm",
+           .select("umid", "app_name", "event_tm", "stat_date",
                    integral_key(F.col("misc_map").getItem("appid")).alias("fid"))
            .where(F.col("fid").isNotNull()))
     dim = package_dimension(application, package_map, as_of)
@@ -161,5 +163,5 @@ def client_interactions(event_log: DataFrame, application: DataFrame, package_ma
         events = events.where(F.col("segment").isin(*segments))
     item = F.col("packageid").cast("string") if keyed_by == "packageid" else F.col("fname")
     return (events.select(F.col("umid").alias("user"), item.alias("item"),
-                          F.col("event_tm").alias("ts"), "segment")
+                          F.col("event_tm").alias("ts"), "segment", *(["stat_date"] if keep_day else []))
             .where(F.col("item").isNotNull()))

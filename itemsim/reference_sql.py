@@ -436,6 +436,46 @@ SELECT s.segment, count(*) AS catalog_items, count(cnt.c) AS with_events,
 FROM seg s LEFT JOIN cnt ON cnt.segment = s.segment AND cnt.item = s.pak_id
 WHERE s.segment IS NOT NULL GROUP BY s.segment"""
 
+CO_ACTION_NEIGHBOURS_SQL = f"""
+WITH used AS (SELECT DISTINCT segment, "user", item FROM ({_in_vocab_events(_action_events())})),
+users AS (SELECT segment, item, count(*) AS n FROM used GROUP BY segment, item),
+pairs AS (SELECT a.segment, a.item, b.item AS neighbor, count(*) AS shared_users
+          FROM used a JOIN used b ON a.segment = b.segment AND a."user" = b."user" AND a.item <> b.item
+          GROUP BY a.segment, a.item, b.item),
+scored AS (SELECT p.*, p.shared_users / sqrt(CAST(x.n * y.n AS DOUBLE)) AS score FROM pairs p
+           JOIN users x ON x.segment = p.segment AND x.item = p.item
+           JOIN users y ON y.segment = p.segment AND y.item = p.neighbor)
+SELECT segment, item, CAST(row_number() OVER (PARTITION BY segment, item ORDER BY round(score, 6) DESC, neighbor) AS INTEGER) AS rank,
+       neighbor, shared_users, score
+FROM scored QUALIFY rank <= 10"""
+NEXT_INSTALL_HIT_RATE_SQL = f"""
+WITH first AS (SELECT segment, "user", item, min(ts) AS ts, arg_min(stat_date, (ts, stat_date)) AS stat_date
+               FROM ({_client_events("install", keep_day=True)}) GROUP BY segment, "user", item),
+trials AS (SELECT segment, stat_date, item, lag(item) OVER (PARTITION BY segment, "user" ORDER BY ts, item) AS query
+           FROM first QUALIFY query IS NOT NULL),
+judged AS (SELECT t.*, (SELECT max(l.stat_date) FROM serving_lists l WHERE l.stat_date < t.stat_date) AS run FROM trials t),
+served AS (SELECT stat_date, items, string_split(simitems, ',') AS near FROM serving_lists),
+placed AS (SELECT j.segment, j.stat_date, EXISTS (SELECT 1 FROM served s WHERE s.stat_date = j.run AND s.items = j.query) AS covered,
+                  (SELECT min(list_position(s.near, j.item)) FROM served s
+                   WHERE s.stat_date = j.run AND s.items = j.query AND list_contains(s.near, j.item)) AS place FROM judged j)
+SELECT stat_date, segment, count(*) AS trials, count(*) FILTER (WHERE covered) AS covered, count(place) AS hits,
+       count(place) / count(*) AS hit_rate, coalesce(sum(1.0 / place), 0) / count(*) AS mrr
+FROM placed GROUP BY stat_date, segment"""
+RECOMMEND_FOR_DEVICES_SQL = f"""
+WITH has AS (SELECT DISTINCT segment, "user", item FROM ({_action_events()})),
+members AS (SELECT DISTINCT pak_id, {_CATEGORY_SEGMENT} AS segment FROM app_catalog WHERE stat_date = {AS_OF}),
+served AS (SELECT items, near, min(place) AS place
+           FROM (SELECT items, unnest(l) AS near, generate_subscripts(l, 1) AS place
+                 FROM (SELECT items, list_filter(string_split(simitems, ','), lambda x: x <> '') AS l
+                       FROM serving_lists WHERE stat_date = {AS_OF})) GROUP BY items, near),
+votes AS (SELECT h.segment, h."user", s.near AS item, count(*) AS support, min(s.place) AS place
+          FROM has h JOIN served s ON s.items = h.item JOIN members m ON m.pak_id = s.near AND m.segment = h.segment
+          WHERE NOT EXISTS (SELECT 1 FROM has o WHERE o."user" = h."user" AND o.item = s.near)
+          GROUP BY h.segment, h."user", s.near)
+SELECT segment, "user", CAST(row_number() OVER (PARTITION BY segment, "user" ORDER BY support DESC, place, item) AS INTEGER) AS rank,
+       item, support
+FROM votes QUALIFY rank <= 10"""
+
 # ---------------------------------------------------------------- registry
 QUERIES: dict[str, str] = {
     "catalog_snapshot": CATALOG_SNAPSHOT_SQL,
@@ -491,4 +531,7 @@ QUERIES: dict[str, str] = {
     "neighbour_category_agreement": NEIGHBOUR_CATEGORY_AGREEMENT_SQL,
     "cold_item_coverage": COLD_ITEM_COVERAGE_SQL,
     "daily_list_stability": DAILY_LIST_STABILITY_SQL,
+    "co_action_neighbours": CO_ACTION_NEIGHBOURS_SQL,
+    "next_install_hit_rate": NEXT_INSTALL_HIT_RATE_SQL,
+    "recommend_for_devices": RECOMMEND_FOR_DEVICES_SQL,
 }
