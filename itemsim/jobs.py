@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +41,7 @@ from itemsim.plans import served as V
 from itemsim.plans.publish import id_list_rows, scored_rows
 from itemsim.session import checkpoint_root, warehouse_root
 from itemsim.sources import ingest as G
-from itemsim.sources.partitions import scan_history, scan_lookback, scan_snapshot
+from itemsim.sources.partitions import parse_stat_date, scan_history, scan_lookback, scan_snapshot, yesterday
 from itemsim.sources.sinks import write_daily_partition
 from itemsim.sources.tables import read_table, table_path
 from itemsim.streaming import streams as ST
@@ -56,7 +58,8 @@ SETTINGS = TrainerSettings.of(vector_size=100, window=WINDOW, min_count=MIN_COUN
 
 # Output tables of the publishing jobs.
 SERVING_TABLES = {"action": "similar_by_action", "install": "similar_by_install",
-                  "detail_view": "similar_by_detail_view", "vectors": "similar_from_vectors"}
+                  "detail_view": "similar_by_detail_view", "vectors": "similar_from_vectors",
+                  "catalog": "similar_for_catalog"}
 SCORED_TABLES = {"outer_store": "scored_outer_store", "outer_game": "scored_outer_game",
                  "inner_store": "scored_inner_store", "inner_game": "scored_inner_game",
                  "keywords": "scored_keywords", "vectors": "scored_from_vectors"}
@@ -297,8 +300,7 @@ def approx_distinct_users_per_item(spark: SparkSession, folder: str, as_of: int
 def train_item_embeddings(spark: SparkSession, folder: str, as_of: int = AS_OF,
                           settings: TrainerSettings = SETTINGS) -> DataFrame:
     """One model over the action sequences of both segments: ``(item, vector)``."""
-    sentences = S.training_sentences(action_interactions(spark, folder, as_of), ("segment",),
-                                     settings.max_sentence_length)
+    sentences = B.trainable(action_interactions(spark, folder, as_of), settings)
     return train_embeddings(sentences, settings, order=("segment", "user", "chunk"),
                             what="item model")
 
@@ -306,8 +308,7 @@ def train_item_embeddings(spark: SparkSession, folder: str, as_of: int = AS_OF,
 def train_segment_embeddings(spark: SparkSession, folder: str, as_of: int = AS_OF,
                              settings: TrainerSettings = SETTINGS) -> DataFrame:
     """An independent model per segment: ``(segment, item, vector)``."""
-    sentences = S.training_sentences(action_interactions(spark, folder, as_of), ("segment",),
-                                     settings.max_sentence_length)
+    sentences = B.trainable(action_interactions(spark, folder, as_of), settings)
     return train_by_segment(sentences, settings)
 
 
@@ -339,24 +340,75 @@ def daily_similar_by_action(spark: SparkSession, folder: str, as_of: int = AS_OF
     return _publish(rows, SERVING_TABLES["action"], folder, as_of)
 
 
-def _daily_client(spark, folder, kind, as_of, days, k, settings) -> DataFrame:
+def _daily_client(spark, folder, kind, as_of, days, k, settings, **clients) -> DataFrame:
+    as_of = yesterday() if as_of is None else as_of
     B.validate(as_of, k)
     rows = B.similar_by_client_events(_t(spark, folder, "event_log"), _t(spark, folder, "application"),
-                                      _t(spark, folder, "package_map"), as_of, days, kind, k, settings)
+                                      _t(spark, folder, "package_map"), as_of, days, kind, k, settings, **clients)
     return _publish(rows, SERVING_TABLES[kind], folder, as_of)
 
 
-def daily_similar_by_install(spark: SparkSession, folder: str, as_of: int = AS_OF, days: int = DAYS,
-                             k: int = K, settings: TrainerSettings = SETTINGS) -> DataFrame:
-    """Daily serving job over the install window; writes and returns the day's partition."""
-    return _daily_client(spark, folder, "install", as_of, days, k, settings)
+def daily_similar_by_install(spark: SparkSession, folder: str, as_of: int | None = AS_OF, days: int = DAYS,
+                             k: int = K, settings: TrainerSettings = SETTINGS, **clients) -> DataFrame:
+    """Daily serving job over the install window; writes and returns the day's partition.
+
+    ``as_of=None`` is yesterday; ``clients`` may hold ``store_client``, ``game_client`` and a first log day ``start``.
+    """
+    return _daily_client(spark, folder, "install", as_of, days, k, settings, **clients)
 
 
-def daily_similar_by_detail_view(spark: SparkSession, folder: str, as_of: int = AS_OF,
+def daily_similar_by_detail_view(spark: SparkSession, folder: str, as_of: int | None = AS_OF,
                                  days: int = DAYS, k: int = K,
-                                 settings: TrainerSettings = SETTINGS) -> DataFrame:
-    """Daily serving job over the detail-view window; writes and returns the day's partition."""
-    return _daily_client(spark, folder, "detail_view", as_of, days, k, settings)
+                                 settings: TrainerSettings = SETTINGS, **clients) -> DataFrame:
+    """Daily serving job over the detail-view window; parameters as in :func:`daily_similar_by_install`."""
+    return _daily_client(spark, folder, "detail_view", as_of, days, k, settings, **clients)
+
+
+def backfill_install_lists(spark: SparkSession, folder: str, run_days: Sequence[int] | None = (20240612, 20240613, 20240614),
+                           days: int = DAYS, start: int | None = None, k: int = K, settings: TrainerSettings = SETTINGS,
+                           store_client: str = I.STORE_CLIENT, game_client: str = I.GAME_CLIENT) -> DataFrame:
+    """Runs the install job again for past days, each from its own log window and snapshots.
+
+    Without ``run_days`` it runs for yesterday.  ``start`` is a first log day for all runs in place of ``days``.  The
+    partitions of these days are replaced, others stay; a day without frequent items keeps its partition.
+    """
+    runs = sorted(set(run_days)) if run_days else [yesterday()]
+    for run in runs:
+        B.validate(run, k)
+    if days < 0 or (start is not None and parse_stat_date(start) > parse_stat_date(runs[0])):
+        raise ValueError("days must be >= 0 and start not after the first run day")
+    if not store_client or not game_client:
+        raise ValueError("client names must not be empty")
+    rows = B.similar_by_install_runs(_t(spark, folder, "event_log"), _t(spark, folder, "application"), _t(spark, folder, "package_map"),
+                                     runs, days, start, k, settings, store_client, game_client)
+    checkpoint_root(spark)
+    rows = rows.checkpoint()
+    built = [r["stat_date"] for r in rows.select("stat_date").distinct().collect()]
+    written = [_publish(rows.where(F.col("stat_date") == run), SERVING_TABLES["install"], folder, run) for run in sorted(built)]
+    return reduce(DataFrame.unionByName, written)
+
+
+def full_catalog_lists(spark: SparkSession, folder: str, as_of: int = AS_OF, k: int = K, missing: str = "skip") -> DataFrame:
+    """A neighbour list for every catalog item, from behaviour or else from its description; writes the day's partition.
+
+    ``missing='fail'`` ends the job on a keyword without a vector.
+    """
+    B.validate(as_of, k)
+    members = catalog_segments(spark, folder, as_of).where(F.col("segment").isNotNull()).select("segment", "pak_id").distinct()
+    docs = _noun_docs(spark, folder)
+    keywords = C.keyword_table(docs, R.TOP_N).select("doc", "word")
+    content = C.content_vectors(docs, keywords, _word_vectors(spark, folder, VECTOR_DIM), VECTOR_DIM, missing)
+    rows = C.full_lists(members, _item_vectors(spark, folder), content, k)
+    return _publish(rows, SERVING_TABLES["catalog"], folder, as_of).select("segment", "items", "simitems", "source", "stat_date")
+
+
+def keyword_overlap_neighbours(spark: SparkSession, folder: str, as_of: int = AS_OF, k: int = K) -> DataFrame:
+    """Content neighbours by shared keywords, with the number that the vector recipe finds as well."""
+    docs = C.description_documents(_t(spark, folder, "tagged_text"), _t(spark, folder, "app_catalog"), as_of, WINDOW)
+    keywords = C.keyword_table(docs, R.TOP_N).select("doc", "word")
+    checkpoint_root(spark)
+    docs, keywords = docs.select("doc", "app_name", "copies").checkpoint(), keywords.checkpoint()
+    return C.overlapping_documents(docs, keywords, _idf(spark, folder), _word_vectors(spark, folder, VECTOR_DIM), k, VECTOR_DIM)
 
 
 def _scored(spark, folder, source, as_of, k, settings, days=DAYS, query_limit=0) -> DataFrame:
@@ -552,7 +604,7 @@ def keyword_similar_apps(spark: SparkSession, folder: str, as_of: int = AS_OF, k
     """Content job with trained word embeddings; writes and returns the scored partition."""
     B.validate(as_of, k)
     rows = C.similar_by_keywords(_t(spark, folder, "tagged_text"), _t(spark, folder, "app_catalog"),
-                                 as_of, k, None, settings)
+                                 as_of, k, settings=settings)
     return _publish(rows, SCORED_TABLES["keywords"], folder, as_of)
 
 

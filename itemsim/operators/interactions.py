@@ -15,12 +15,15 @@ snapshot is small and keeps a (skew-split) sort-merge join when it is not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.functions.devices import valid_device
 from itemsim.functions.numbers import integral_key, reads_as_one
-from itemsim.sources.partitions import scan_history, scan_lookback, scan_snapshot
+from itemsim.sources.partitions import scan_history, scan_lookback, scan_snapshot, shift_stat_date
 
 # Client package names of the two log senders that count as store traffic.
 STORE_CLIENT = "com.example.market"
@@ -132,6 +135,18 @@ def package_dimension(application: DataFrame, package_map: DataFrame, as_of: int
     return apps.join(packs, "fid")
 
 
+def client_events(event_log: DataFrame, kind: str = "install") -> DataFrame:
+    """Usable installs or detail-page views: ``umid, app_name, event_tm, stat_date, fid``."""
+    if kind not in ("install", "detail_view"):
+        raise ValueError("kind must be 'install' or 'detail_view'")
+    log = install_events(event_log) if kind == "install" else detail_view_events(event_log)
+    return (valid_device_events(log)
+            .where(F.col("umid").isNotNull() & F.col("event_tm").isNotNull())
+            .select("umid", "app_name", "event_tm", "stat_date",
+                    integral_key(F.col("misc_map").getItem("appid")).alias("fid"))
+            .where(F.col("fid").isNotNull()))
+
+
 def client_interactions(event_log: DataFrame, application: DataFrame, package_map: DataFrame,
                         as_of: int, days: int | None = 7, kind: str = "install",
                         keyed_by: str = "packageid", segments: tuple[str, ...] | None = None,
@@ -140,23 +155,14 @@ def client_interactions(event_log: DataFrame, application: DataFrame, package_ma
     """Segmented events of the client log through the application and package snapshots.
 
     ``kind`` is ``'install'`` or ``'detail_view'``; ``days`` is the lookback
-    (``None`` reads every partition) and ``start`` a first day in its place; ``keyed_by`` is ``'packageid'`` (decimal
-    text) or ``'fname'`` (application name, same-name apps merge).  ``keep_day``
-    keeps the log's ``stat_date`` as a fifth column.
+    (``None`` reads every partition) and ``start`` a first day in its place; ``keyed_by`` is
+    ``'packageid'`` (decimal text) or ``'fname'`` (application name, same-name apps
+    merge).  ``keep_day`` keeps the log's ``stat_date`` as a fifth column.
     """
-    if kind not in ("install", "detail_view"):
-        raise ValueError("kind must be 'install' or 'detail_view'")
     if keyed_by not in ("packageid", "fname"):
         raise ValueError("keyed_by must be 'packageid' or 'fname'")
     log = event_log if days is None else scan_lookback(event_log, as_of, days, start)
-    log = install_events(log) if kind == "install" else detail_view_events(log)
-    log = (valid_device_events(log)
-           .where(F.col("umid").isNotNull() & F.col("event_tm").isNotNull())
-           .select("umid", "app_name", "event_tm", "stat_date",
-                   integral_key(F.col("misc_map").getItem("appid")).alias("fid"))
-           .where(F.col("fid").isNotNull()))
-    dim = package_dimension(application, package_map, as_of)
-    events = log.join(dim, "fid").withColumn(
+    events = client_events(log, kind).join(package_dimension(application, package_map, as_of), "fid").withColumn(
         "segment", client_segment(F.col("fcategoryid"), F.col("app_name"), store_client, game_client))
     events = events.where(F.col("segment").isNotNull())
     if segments is not None:
@@ -165,3 +171,22 @@ def client_interactions(event_log: DataFrame, application: DataFrame, package_ma
     return (events.select(F.col("umid").alias("user"), item.alias("item"),
                           F.col("event_tm").alias("ts"), "segment", *(["stat_date"] if keep_day else []))
             .where(F.col("item").isNotNull()))
+
+
+def install_interactions_by_run(event_log: DataFrame, application: DataFrame, package_map: DataFrame,
+                                runs: Sequence[int], days: int = 7, start: int | None = None,
+                                store_client: str = STORE_CLIENT, game_client: str = GAME_CLIENT) -> DataFrame:
+    """Installs as each of several daily runs sees them: ``(run, user, item, ts, segment)``.
+
+    Every run has its own window of the log, which ends on its day, and that day's snapshots.
+    The log is read once; an event is repeated for each run whose window holds its day.
+    """
+    windows = {run: start if start is not None else shift_stat_date(run, -days) for run in runs}
+    dims = reduce(DataFrame.unionByName, [package_dimension(application, package_map, run).withColumn("run", F.lit(run).cast("long")) for run in windows])
+    spans = F.array(*[F.struct(F.lit(run).cast("long").alias("run"), F.lit(first).cast("long").alias("first")) for run, first in windows.items()])
+    seen = F.filter(spans, lambda w: F.col("stat_date").between(w["first"], w["run"]))
+    log = event_log.where(F.col("stat_date").between(min(windows.values()), max(windows)))
+    events = client_events(log).withColumn("run", F.explode(seen["run"])).join(dims, ["run", "fid"])
+    segment = client_segment(F.col("fcategoryid"), F.col("app_name"), store_client, game_client)
+    return (events.select("run", F.col("umid").alias("user"), F.col("packageid").cast("string").alias("item"),
+                          F.col("event_tm").alias("ts"), segment.alias("segment")).where(F.col("segment").isNotNull()))

@@ -101,16 +101,27 @@ def sequence_positions(interactions: DataFrame, by: Sequence[str] = ("segment",)
 
 
 def training_sentences(interactions: DataFrame, by: Sequence[str] = ("segment",),
-                       max_len: int = 1000) -> DataFrame:
-    """User sequences cut into consecutive pieces of at most ``max_len`` items.
+                       max_len: int = 1000, min_count: int = 0, window: int = 0) -> DataFrame:
+    """User sequences of the items with ``min_count`` events, cut into pieces of at most ``max_len`` items.
 
     This is the form the word2vec trainer consumes (it splits longer sentences
     at the same length itself), built so that a very active user becomes many
-    bounded rows instead of one huge array.  Output: ``(by, user, chunk, items)``.
+    bounded rows instead of one huge array.  Rare items go before the cut, so that their
+    neighbours become adjacent, and each piece begins with the last ``window`` items of the one before, so
+    that no pair within the window is lost.  Output: ``(by, user, chunk, items)``.
     """
+    step = int(max_len) - int(window)
+    if step <= int(window):
+        raise ValueError("max_len must be more than twice the window")
+    if min_count > 1:
+        interactions = in_vocabulary_events(interactions, build_vocabulary(interactions, min_count, by, with_index=False), by)
     pos = sequence_positions(interactions, by)
-    return (pos.groupBy(*by, "user", F.floor(F.col("pos") / int(max_len)).alias("chunk"))
-            .agg(F.array_sort(F.collect_list(F.struct("pos", "item"))).alias("_s"))
+    chunk = F.floor(F.col("pos") / step)
+    ahead = F.floor((F.col("pos") + int(window)) / step)
+    last = F.col("_s")[F.size("_s") - 1]["pos"]
+    return (pos.withColumn("chunk", F.explode(F.sequence(chunk, ahead)))
+            .groupBy(*by, "user", "chunk").agg(F.array_sort(F.collect_list(F.struct("pos", "item"))).alias("_s"))
+            .where(last >= F.col("chunk") * step)
             .select(*by, "user", "chunk", F.col("_s.item").alias("items")))
 
 

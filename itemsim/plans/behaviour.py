@@ -13,14 +13,16 @@ Exploratory scored jobs (one segment, one model, items keyed by display name):
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemsim.functions.formats import format_id_list
 from itemsim.operators import interactions as I
 from itemsim.operators import sequences as S
 from itemsim.operators.embedding import TrainerSettings, train_by_segment, train_embeddings
-from itemsim.operators.neighbors import top_k_similar
+from itemsim.operators.neighbors import neighbor_lists, top_k_similar
 from itemsim.plans.publish import id_list_rows, scored_rows
 from itemsim.sources.partitions import parse_stat_date
 
@@ -46,10 +48,15 @@ def validate(as_of: int, k: int, source: str | None = None) -> None:
         raise ValueError("k must be positive")
 
 
+def trainable(events: DataFrame, settings: TrainerSettings, by: Sequence[str] = ("segment",)) -> DataFrame:
+    """The training sentences of events under ``settings``."""
+    return S.training_sentences(events, by, settings.max_sentence_length, settings.min_count, settings.window)
+
+
 def similar_from_events(events: DataFrame, as_of: int, k: int, settings: TrainerSettings,
                         segments=SEGMENTS) -> DataFrame:
     """Segmented events -> per-segment models -> serving rows ``(items, simitems, stat_date)``."""
-    sentences = S.training_sentences(events, ("segment",), settings.max_sentence_length)
+    sentences = trainable(events, settings)
     vectors = train_by_segment(sentences, settings, segments)
     return id_list_rows(vectors, k, ("segment",), "item", as_of)
 
@@ -64,13 +71,32 @@ def similar_by_action(action_log: DataFrame, catalog: DataFrame, as_of: int, k:
 
 def similar_by_client_events(event_log: DataFrame, application: DataFrame, package_map: DataFrame,
                              as_of: int, days: int = 7, kind: str = "install", k: int = 10,
-                             settings: TrainerSettings = TrainerSettings()) -> DataFrame:
+                             settings: TrainerSettings = TrainerSettings(), store_client: str = I.STORE_CLIENT,
+                             game_client: str = I.GAME_CLIENT, start: int | None = None) -> DataFrame:
     """Daily job over ``days + 1`` days of installs (``kind='install'``) or detail views."""
     validate(as_of, k)
-    events = I.client_interactions(event_log, application, package_map, as_of, days, kind)
+    events = I.client_interactions(event_log, application, package_map, as_of, days, kind,
+                                   store_client=store_client, game_client=game_client, start=start)
     return similar_from_events(events, as_of, k, settings)
 
 
+def similar_by_install_runs(event_log: DataFrame, application: DataFrame, package_map: DataFrame, runs: Sequence[int],
+                            days: int = 7, start: int | None = None, k: int = 10, settings: TrainerSettings = TrainerSettings(),
+                            store_client: str = I.STORE_CLIENT, game_client: str = I.GAME_CLIENT) -> DataFrame:
+    """The install job of several days at once: ``(items, simitems, stat_date)``, with a model for each day and segment.
+
+    A day's segment without frequent items is skipped with a warning.
+    """
+    events = I.install_interactions_by_run(event_log, application, package_map, runs, days, start, store_client, game_client)
+    model = F.concat_ws("/", "run", "segment")
+    sentences = trainable(events, settings, ("run", "segment")).withColumn("model", model)
+    vectors = train_by_segment(sentences, settings, [f"{run}/{s}" for run in runs for s in SEGMENTS], "model")
+    ranked = top_k_similar(vectors, k=k, by=("model",))
+    rows = vectors.select("model", "item").join(neighbor_lists(ranked, ("model",)), ["model", "item"], "left")
+    return rows.select(F.col("item").alias("items"), format_id_list(F.col("neighbors.neighbor")).alias("simitems"),
+                       F.split_part("model", F.lit("/"), F.lit(1)).cast("long").alias("stat_date"))
+
+
 def scored_from_events(events: DataFrame, as_of: int, k: int, settings: TrainerSettings,
                        query_limit: int = 0) -> DataFrame:
     """One-segment events -> one model -> scored rows numbered by descending frequency.
@@ -79,7 +105,7 @@ def scored_from_events(events: DataFrame, as_of: int, k: int, settings: TrainerS
     the whole vocabulary.
     """
     vocab = S.build_vocabulary(events, settings.min_count, by=())
-    sentences = S.training_sentences(events, (), settings.max_sentence_length)
+    sentences = trainable(events, settings, ())
     vectors = train_embeddings(sentences, settings, order=("user", "chunk"), what="scored model")
     queries = vectors
     if query_limit and query_limit > 0:
