@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.operators.ranking import position_index
 
 
+# Items of a sequence whose context pairs are formed in one row.
+PAIRED_ITEMS = 128
+
+
 def build_sequences(interactions: DataFrame, by: Sequence[str] = ("segment",)) -> DataFrame:
     """One row per ``(by, user)``: ``items`` ordered by ``(ts, item)``, repeats kept, no cap.
 
@@ -159,26 +163,26 @@ def context_pairs(interactions: DataFrame, vocabulary: DataFrame, window: int =
                   profile: str = "symmetric", by: Sequence[str] = ("segment",)) -> DataFrame:
     """Expected skip-gram pairs ``(center, context)`` with summed sampling weight.
 
-    Each user's in-vocabulary sequence is kept on its own.  Pairs are produced
-    by an equi-join of positions with positions ``+1..+window`` of the same
-    user (the join key includes the position, so a very active user spreads
-    over many tasks), then aggregated with map-side combining.
+    Each user's in-vocabulary sequence is kept on its own.  It is cut into short pieces, each of which begins
+    with the last ``window`` items of the one before.  All pairs lie within a piece and
+    are counted where their later item is new, so that nothing is joined and a very active
+    user spreads over many rows.
     """
     weight_of = {"symmetric": symmetric_window_weight, "lopsided": lopsided_window_weight}.get(profile)
     if weight_of is None:
         raise ValueError("profile must be 'symmetric' or 'lopsided'")
-    ev = in_vocabulary_events(interactions, vocabulary, by)
-    pos = sequence_positions(ev, by).select(*by, "user", "pos", "item")
-    offsets = F.array(*[F.lit(o) for o in range(1, window + 1)])
-    left = pos.select(*by, "user", F.explode(offsets).alias("o"), "pos", F.col("item").alias("a"))
-    left = left.withColumn("pos", F.col("pos") + F.col("o"))
-    right = pos.select(*by, "user", "pos", F.col("item").alias("b"))
-    pairs = left.join(right, [*by, "user", "pos"])
-    fwd = F.create_map(*[x for o in range(1, window + 1) for x in (F.lit(o), F.lit(weight_of(o, window)))])
-    bwd = F.create_map(*[x for o in range(1, window + 1) for x in (F.lit(o), F.lit(weight_of(-o, window)))])
-    both = pairs.select(*by, F.explode(F.array(
-        F.struct(F.col("a").alias("center"), F.col("b").alias("context"), fwd[F.col("o")].alias("w")),
-        F.struct(F.col("b").alias("center"), F.col("a").alias("context"), bwd[F.col("o")].alias("w")),
-    )).alias("p")).select(*by, "p.*")
-    return both.groupBy(*by, "center", "context").agg(
+    events = in_vocabulary_events(interactions, vocabulary, by)
+    pieces = training_sentences(events, by, max_len=max(PAIRED_ITEMS, 3 * window), window=window)
+    new = F.when(F.col("chunk") == 0, 1).otherwise(int(window))
+    ahead, back = (F.array(*[F.lit(weight_of(sign * o, window)) for o in range(1, window + 1)]) for sign in (1, -1))
+
+    def with_earlier(at: Column) -> Column:
+        one = F.get("items", at)
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.least(at, F.lit(int(window)))), lambda o: F.array(
+            F.struct(F.get("items", at - o).alias("center"), one.alias("context"), F.get(ahead, o - 1).alias("w")),
+            F.struct(one.alias("center"), F.get("items", at - o).alias("context"), F.get(back, o - 1).alias("w")))))
+
+    pairs = F.flatten(F.transform(F.sequence(new, F.size("items") - 1), with_earlier))
+    rows = pieces.where(F.size("items") > new).select(*by, F.explode(pairs).alias("p")).select(*by, "p.*")
+    return rows.groupBy(*by, "center", "context").agg(
         F.sum("w").alias("weight"), F.count(F.lit(1)).alias("pair_count"))
