@@ -404,7 +404,7 @@ def full_catalog_lists(spark: SparkSession, folder: str, as_of: int = AS_OF, k:
 
 def keyword_overlap_neighbours(spark: SparkSession, folder: str, as_of: int = AS_OF, k: int = K) -> DataFrame:
     """Content neighbours by shared keywords, with the number that the vector recipe finds as well."""
-    docs = C.description_documents(_t(spark, folder, "tagged_text"), _t(spark, folder, "app_catalog"), as_of, WINDOW)
+    docs = C.description_documents(_t(spark, folder, "tagged_text"), _t(spark, folder, "app_catalog"), as_of)
     keywords = C.keyword_table(docs, R.TOP_N).select("doc", "word")
     checkpoint_root(spark)
     docs, keywords = docs.select("doc", "app_name", "copies").checkpoint(), keywords.checkpoint()
@@ -476,12 +476,12 @@ def description_nouns(spark: SparkSession, folder: str) -> DataFrame:
 
 def _noun_docs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct descriptions with their nouns and co-occurrence graph."""
-    return C.description_documents(_t(spark, folder, "tagged_text"), window=WINDOW)
+    return C.description_documents(_t(spark, folder, "tagged_text"))
 
 
 def _titled_docs(spark: SparkSession, folder: str, as_of: int) -> DataFrame:
     return C.description_documents(_t(spark, folder, "tagged_text"), _t(spark, folder, "app_catalog"),
-                                   as_of, WINDOW, with_title=True)
+                                   as_of, with_title=True)
 
 
 def _idf(spark: SparkSession, folder: str) -> DataFrame:
@@ -502,13 +502,13 @@ def _per_row(docs: DataFrame, rows: DataFrame, cols: list[str]) -> DataFrame:
 def noun_cooccurrence_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Window-5 noun co-occurrence links of every description, both directions."""
     docs = _noun_docs(spark, folder)
-    return _per_row(docs, X.graph_edges(docs), ["src", "dst"])
+    return _per_row(docs, C.weighted_graph(docs, {"u": 1.0}, window=WINDOW), ["src", "dst"])
 
 
 def title_clique_edges(spark: SparkSession, folder: str, as_of: int = AS_OF) -> DataFrame:
     """Noun co-occurrence links plus links between all title words of each catalog description."""
     docs = _titled_docs(spark, folder, as_of)
-    return _per_row(docs, X.graph_edges(docs), ["src", "dst"])
+    return _per_row(docs, C.weighted_graph(docs, {"u": 1.0}, window=WINDOW), ["src", "dst"])
 
 
 def _word_vectors(spark: SparkSession, folder: str, dim: int | None) -> DataFrame:

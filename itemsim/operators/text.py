@@ -1,9 +1,9 @@
-"""POS-tagged descriptions: parsing, nouns, document frequency and word graphs.
+"""POS-tagged descriptions: parsing, nouns and document frequency.
 
 A *document* is one description row.  Identical rows are processed once and
 carry a ``copies`` count, so repeated rows cost nothing extra but still count
 (and come back repeated) wherever the corpus statistics or outputs need them.
-Per-document work (splitting, windows, title cliques) uses array functions on
+Per-document work (splitting, tags, titles) uses array functions on
 the document's own row, which needs no shuffle; a document is the natural unit
 and is always processed whole.
 """
@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from itemsim.sources.partitions import scan_snapshot
 
@@ -122,71 +121,3 @@ def token_vocabulary(docs: DataFrame, tokens: str = "words", min_count: int = 5,
               .where(F.col("count") >= int(min_count)))
     return position_index(counts, [F.col("count").desc(), F.col("word").asc()]).withColumn(
         "idx", F.col("idx").cast("int"))
-
-
-# ---------------------------------------------------------------- word graphs
-# Words never contain the single space they were split at, so a directed link
-# is kept as the text "src dst": array_distinct then works on a hash set of
-# strings instead of comparing every pair of structs.
-_LINK = " "
-
-
-def _link(a: Column, b: Column) -> Column:
-    return F.concat(a, F.lit(_LINK), b)
-
-
-def _window_pairs(seq: Column, window: int) -> Column:
-    """Links ``"a b"`` and ``"b a"`` of all different a, b at most ``window - 1`` positions apart."""
-    reach = window - 1
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(0), F.size(seq) - 2),
-        lambda i: F.flatten(F.transform(
-            F.filter(F.slice(seq, i + 2, reach), lambda x: x != F.get(seq, i)),
-            lambda x: F.array(_link(F.get(seq, i), x), _link(x, F.get(seq, i)))))))
-    return F.when(F.size(seq) >= 2, pairs).otherwise(F.array().cast("array<string>"))
-
-
-def _clique(words: Column) -> Column:
-    uniq = F.array_distinct(words)
-    return F.flatten(F.transform(uniq, lambda a: F.transform(
-        F.filter(uniq, lambda b: b != a), lambda b: _link(a, b))))
-
-
-def edge_arrays(docs: DataFrame, window: int = 5, tokens: str = "nouns",
-                title: str | None = None) -> DataFrame:
-    """Adds ``edges``: the document's distinct directed links, built on its own row.
-
-    Two different tokens are linked when some occurrences are at most
-    ``window - 1`` positions apart; with ``title``, every two different title
-    words are linked too.  Both directions are listed, each pair once.
-    Tokens must not contain a space (they are the pieces of space-split text).
-    """
-    if window < 2:
-        raise ValueError("window must be >= 2")
-    col = docs.schema[tokens].dataType
-    if isinstance(col.elementType, ArrayType):
-        # Several sentences: windows never cross a sentence boundary.
-        e = F.flatten(F.transform(F.col(tokens), lambda s: _window_pairs(s, window)))
-    else:
-        e = _window_pairs(F.col(tokens), window)
-    if title is not None:
-        e = F.concat(e, _clique(F.col(title)))
-    links = F.array_distinct(e)
-    return docs.withColumn("edges", F.transform(links, lambda x: F.struct(
-        F.substring_index(x, _LINK, 1).alias("src"), F.substring_index(x, _LINK, -1).alias("dst"))))
-
-
-def graph_edges(docs: DataFrame, keep: Sequence[str] = ("doc",)) -> DataFrame:
-    """``(keep..., src, dst)`` rows from :func:`edge_arrays` output."""
-    return docs.select(*keep, F.explode("edges").alias("_e")).select(*keep, "_e.src", "_e.dst")
-
-
-def graph_nodes(docs: DataFrame, tokens: str = "nouns", title: str | None = None,
-                keep: Sequence[str] = ("doc",)) -> DataFrame:
-    """``(keep..., word)``: distinct tokens (and title words) of each document, isolated ones included."""
-    words = F.col(tokens)
-    if isinstance(docs.schema[tokens].dataType.elementType, ArrayType):
-        words = F.flatten(words)
-    if title is not None:
-        words = F.concat(words, F.col(title))
-    return docs.select(*keep, F.explode(F.array_distinct(words)).alias("word"))

@@ -1,8 +1,13 @@
 """TextRank keyword scores over per-document word graphs.
 
-Edge weights are computed with joins and windows over the edge table
-``(doc, src, dst)``; the weight of ``src -> dst`` is normalised over the
-distinct neighbours of ``src`` in that document.  Available weightings:
+A document is one row throughout: its word list goes in, and its scored words or
+weighted links come out.  Inside a task many documents are worked on together, as
+one large graph of separate parts in NumPy arrays, at most ``TOKENS_AT_ONCE`` words at a time.
+Only what the weights need to know about words is joined to the documents first.
+
+Two different words are linked, in both directions, when some occurrences are at most
+``window - 1`` places apart in a sentence; so are every two different title words.  The weight of
+``src -> dst`` is normalised over the distinct neighbours of ``src``.  Available weightings:
 
 - ``u`` uniform: ``1 / degree(src)``
 - ``p`` position: ``pos(dst) / sum(pos(N(src)))``, ``pos`` = ``title_weight`` for title words, else 1
@@ -11,22 +16,24 @@ distinct neighbours of ``src`` in that document.  Available weightings:
 
 and any positive blend of them (coefficients scaled to sum to 1).
 
-The rank iteration itself runs per document in an Arrow-batched pandas
-function: scores start at 1.0 and every round sets
+Scores start at 1.0 and every round sets
 ``s'(v) = (1 - d) / n + d * sum(s(u) * w(u -> v))`` for all nodes at once,
-stopping when the largest change is ``<= tol`` or after ``max_iter`` rounds.
+stopping when the document's largest change is ``<= tol`` or after ``max_iter`` rounds.
 Scores are never normalised.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import ArrayType
 
-from itemsim.functions.vectors import vector_dot
 from itemsim.operators.neighbors import rank_key
 
 DAMPING = 0.85
@@ -34,46 +41,8 @@ MAX_ITER = 20
 TOLERANCE = 1e-4
 TOP_N = 4
 TITLE_WEIGHT = 10.0
-
-
-def _by_src(keep: Sequence[str]) -> Window:
-    return Window.partitionBy(*keep, "src")
-
-
-def uniform_weights(edges: DataFrame, keep: Sequence[str] = ("doc",)) -> DataFrame:
-    """``weight = 1 / degree(src)``."""
-    return edges.withColumn("weight", F.lit(1.0) / F.count(F.lit(1)).over(_by_src(keep)))
-
-
-def position_weights(edges: DataFrame, titles: DataFrame, title_weight: float = TITLE_WEIGHT,
-                     keep: Sequence[str] = ("doc",), title: str = "title") -> DataFrame:
-    """``weight = pos(dst) / sum of pos over src's neighbours``; ``titles`` holds ``(keep..., title)``."""
-    e = edges.join(titles.select(*keep, title), list(keep), "left")
-    pos = F.when(F.coalesce(F.array_contains(F.col(title), F.col("dst")), F.lit(False)),
-                 F.lit(float(title_weight))).otherwise(F.lit(1.0))
-    e = e.withColumn("_pos", pos)
-    return e.withColumn("weight", F.col("_pos") / F.sum("_pos").over(_by_src(keep))).drop("_pos", title)
-
-
-def idf_weights(edges: DataFrame, idf: DataFrame | None = None,
-                keep: Sequence[str] = ("doc",)) -> DataFrame:
-    """``weight = idf(dst) / sum of idf over src's neighbours``; 0 when that sum is 0."""
-    if idf is None:
-        e = edges.withColumn("_idf", F.lit(1.0))
-    else:
-        e = edges.join(idf.select(F.col("word").alias("dst"), F.col("idf").alias("_idf")), "dst", "left")
-        e = e.withColumn("_idf", F.coalesce(F.col("_idf"), F.lit(1.0)))
-    total = F.sum("_idf").over(_by_src(keep))
-    return e.withColumn("weight", F.when(total == 0, F.lit(0.0)).otherwise(F.col("_idf") / total)).drop("_idf")
-
-
-def similarity_weights(edges: DataFrame, vectors: DataFrame, keep: Sequence[str] = ("doc",)) -> DataFrame:
-    """``weight = dot(v_src, v_dst) / degree(src)``; 0 when either vector is missing."""
-    v = vectors.select(F.col("word"), F.col("vector"))
-    e = (edges.join(v.select(F.col("word").alias("src"), F.col("vector").alias("_vs")), "src", "left")
-         .join(v.select(F.col("word").alias("dst"), F.col("vector").alias("_vd")), "dst", "left"))
-    dot = F.coalesce(vector_dot(F.col("_vs"), F.col("_vd")), F.lit(0.0))
-    return e.withColumn("weight", dot / F.count(F.lit(1)).over(_by_src(keep))).drop("_vs", "_vd")
+SCORE_DIGITS = 6
+TOKENS_AT_ONCE = 500_000
 
 
 def normalise_mix(mix: Mapping[str, float]) -> dict[str, float]:
@@ -88,114 +57,196 @@ def normalise_mix(mix: Mapping[str, float]) -> dict[str, float]:
     return {k: v / total for k, v in kept.items()}
 
 
-def mixed_weights(edges: DataFrame, mix: Mapping[str, float], titles: DataFrame | None = None,
-                  idf: DataFrame | None = None, vectors: DataFrame | None = None,
-                  title_weight: float = TITLE_WEIGHT, keep: Sequence[str] = ("doc",)) -> DataFrame:
-    """Blend of the weightings in ``mix``; only the tables a weighting needs are joined."""
-    coef = normalise_mix(mix)
-    base = edges.select(*keep, "src", "dst")
-    out = None
-    for name, c in coef.items():
-        if name == "u":
-            w = uniform_weights(base, keep)
-        elif name == "p":
-            if titles is None:
-                raise ValueError("position weights need titles")
-            w = position_weights(base, titles, title_weight, keep)
-        elif name == "i":
-            w = idf_weights(base, idf, keep)
-        else:
-            if vectors is None:
-                raise ValueError("similarity weights need word vectors")
-            w = similarity_weights(base, vectors, keep)
-        w = w.select(*keep, "src", "dst", (F.col("weight") * F.lit(c)).alias(f"_w_{name}"))
-        out = w if out is None else out.join(w, [*keep, "src", "dst"])
-    total = sum((F.col(f"_w_{n}") for n in coef), F.lit(0.0))
-    return out.select(*keep, "src", "dst", total.alias("weight"))
-
-
-def _rank_kernel(damping: float, max_iter: int, tol: float, top_n: int | None,
-                 carry: Sequence[str], digits: int = 6):
-    """Pandas function ranking every document of one bucket at once.
-
-    The documents' graphs are disjoint, so one ``bincount`` per round updates
-    all of them; a document whose largest change is ``<= tol`` after a round
-    is frozen, exactly as if it were iterated alone.
-    """
-
-    def rank_bucket(pdf):
-        import numpy as np
-        import pandas as pd
-
-        cols = ["doc", *carry, "word", "score"] + (["rank"] if top_n else [])
-        nodes = pdf[pdf["dst"].isna()].sort_values("doc", kind="stable")
-        if len(nodes) == 0:
-            return pd.DataFrame({c: [] for c in cols})
-        doc_codes, docs = pd.factorize(nodes["doc"], sort=False)
-        starts = np.flatnonzero(np.r_[True, doc_codes[1:] != doc_codes[:-1]])
-        sizes = np.diff(np.r_[starts, len(nodes)])
-        node_index = pd.MultiIndex.from_arrays([nodes["doc"].to_numpy(), nodes["word"].to_numpy()])
-        e = pdf[pdf["dst"].notna()]
-        src = node_index.get_indexer(pd.MultiIndex.from_arrays([e["doc"].to_numpy(), e["word"].to_numpy()]))
-        dst = node_index.get_indexer(pd.MultiIndex.from_arrays([e["doc"].to_numpy(), e["dst"].to_numpy()]))
-        w = e["weight"].to_numpy(dtype=np.float64)
-        n_all = len(nodes)
-        base = ((1.0 - damping) / sizes)[doc_codes]
-        s = np.ones(n_all)
-        active = np.ones(len(docs), dtype=bool)
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+
+
+@dataclass
+class Graphs:
+    """The word graphs of some documents.  Nodes lie in the order of documents, links in that of their source."""
+
+    words: pa.Array
+    sizes: np.ndarray
+    src: np.ndarray
+    dst: np.ndarray
+    titled: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array, tokens: pa.Array, title: pa.Array | None, window: int) -> Graphs:
+        """``words`` lists each document's different words, ``tokens`` its words in order, in sentences or not."""
+        sizes = _lengths(words)
+        docs = np.arange(len(words))
+        place = np.repeat(docs, _lengths(tokens))
+        sentence = place
+        values = tokens.flatten()
+        if pa.types.is_list(values.type):
+            sentence = np.repeat(np.arange(len(values)), _lengths(values))
+            place, values = place[sentence], values.flatten()
+        names = [words.flatten(), values] + ([title.flatten()] if title is not None else [])
+        of_title = np.repeat(docs, _lengths(title)) if title is not None else docs[:0]
+        coded = pa.concat_arrays([n for n in names if len(n)] or [pa.array([], pa.string())]).dictionary_encode()
+        keys = np.concatenate([np.repeat(docs, sizes), place, of_title]) * len(coded.dictionary) + coded.indices.to_numpy()
+        own, rest = np.split(keys, [sizes.sum()])
+        order = np.argsort(own)
+        nodes, heads = np.split(order[np.searchsorted(own, rest, sorter=order)], [len(values)])
+        pairs = []
+        for step in range(1, window):
+            same = sentence[step:] == sentence[:-step]
+            pairs.append((nodes[:-step][same], nodes[step:][same]))
+        heads = np.unique(heads)
+        if len(heads):
+            # Every two title words of a document: each one is repeated for all of its document's.
+            many = np.bincount(np.repeat(docs, sizes)[heads], minlength=len(docs))
+            begin, each = (np.repeat(x, many) for x in (np.cumsum(many) - many, many))
+            offset = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+            pairs.append((np.repeat(heads, each), heads[np.repeat(begin, each) + offset]))
+        a, b = (np.concatenate([p[i] for p in pairs]) for i in (0, 1))
+        n = max(len(own), 1)
+        links = np.unique(np.concatenate([a * n + b, b * n + a])[np.tile(a != b, 2)])
+        titled = np.zeros(len(own), bool)
+        titled[heads] = True
+        return cls(names[0], sizes, links // n, links % n, titled)
+
+    def _share(self, value: np.ndarray) -> np.ndarray:
+        """Each link's part in the sum of ``value`` over the links of its source; 0 when that sum is 0."""
+        total = np.bincount(self.src, value, len(self.titled))[self.src]
+        return np.divide(value, total, out=np.zeros(len(value)), where=total != 0)
+
+    def weights(self, mix: Mapping[str, float], title_weight: float, idf: np.ndarray | None, vectors: pa.Array | None) -> np.ndarray:
+        """The blend ``mix`` for every link; ``idf`` and ``vectors`` belong to the nodes."""
+        whole = np.zeros(len(self.src))
+        for name, part in mix.items():
+            if name == "u":
+                weight = self._share(np.ones(len(self.src)))
+            elif name == "p":
+                weight = self._share(np.where(self.titled, title_weight, 1.0)[self.dst])
+            elif name == "i":
+                weight = self._share(idf[self.dst])
+            else:
+                weight = self._products(vectors) * self._share(np.ones(len(self.src)))
+            whole += part * weight
+        return whole
+
+    def _products(self, vectors: pa.Array) -> np.ndarray:
+        """Inner product of the vectors of each link's words; 0 if one is missing or their lengths differ."""
+        sizes = _lengths(vectors)
+        table = np.zeros((len(sizes), sizes.max(initial=0)))
+        table[np.repeat(np.arange(len(sizes)), sizes), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = vectors.flatten().to_numpy(zero_copy_only=False)
+        out = np.empty(len(self.src))
+        for at in range(0, len(out), 1 << 16):
+            part = slice(at, at + (1 << 16))
+            out[part] = np.einsum("ij,ij->i", table[self.src[part]], table[self.dst[part]])
+        return np.where(sizes[self.src] == sizes[self.dst], out, 0.0)
+
+    def scores(self, weights: np.ndarray, damping: float, max_iter: int, tol: float) -> np.ndarray:
+        """The score of every node; a document is left as it is once its own largest change is within ``tol``."""
+        doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        base = (1.0 - damping) / self.sizes[doc]
+        score, active = np.ones(len(doc)), self.sizes > 0
         for _ in range(max_iter):
-            nxt = base + damping * np.bincount(dst, weights=s[src] * w, minlength=n_all)
-            live = active[doc_codes]
-            delta = np.maximum.reduceat(np.where(live, np.abs(nxt - s), 0.0), starts)
-            s = np.where(live, nxt, s)
-            active &= ~(delta <= tol)
+            following = base + damping * np.bincount(self.dst, score[self.src] * weights, len(doc))
+            change = np.zeros(len(self.sizes))
+            np.maximum.at(change, doc, np.abs(following - score))
+            score = np.where(active[doc], following, score)
+            active &= ~(change <= tol)
             if not active.any():
                 break
-        out = nodes[["doc", *carry, "word"]].reset_index(drop=True)
-        out["score"] = s
-        if top_n:
-            # Same key as rank_key(): score rounded half away from zero, then word ascending.
-            key = np.sign(s) * np.floor(np.abs(s) * float(10 ** digits) + 0.5)
-            order = np.lexsort((out["word"].to_numpy(), -key, doc_codes))
-            out = out.iloc[order].reset_index(drop=True)
-            sorted_codes = doc_codes[order]
-            rank = np.arange(n_all) - starts[sorted_codes] + 1
-            out["rank"] = rank.astype(np.int32)
-            out = out[out["rank"] <= top_n]
-        return out[cols]
-
-    return rank_bucket
-
-
-def textrank(nodes: DataFrame, weighted_edges: DataFrame, damping: float = DAMPING,
-             max_iter: int = MAX_ITER, tol: float = TOLERANCE, top_n: int | None = None,
-             carry: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
-    """Scores every node of every document: ``(doc, carry..., word, score)``.
-
-    ``nodes`` is ``(doc, carry..., word)``, ``weighted_edges`` is ``(doc, src, dst, weight)``.
-    Rows are shuffled once into ``buckets`` hash buckets of documents (four
-    per shuffle partition by default) and each bucket is iterated in NumPy.
-    ``carry`` names per-document columns of ``nodes`` passed through to the
-    output.  With ``top_n`` only the best ``top_n`` words of each document are
-    returned, with ``rank`` (as :func:`top_keywords` ranks them), so no
-    further shuffle is needed to pick keywords.
+        return score
+
+    def best(self, score: np.ndarray, top_n: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Nodes by document, rounded score and word, and their rank; only the ``top_n`` of each document."""
+        coded = self.words.dictionary_encode()
+        place = np.empty(len(coded.dictionary), np.int64)
+        place[pc.sort_indices(coded.dictionary).to_numpy()] = np.arange(len(place))
+        doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        # The same key as rank_key().
+        key = np.sign(score) * np.floor(np.abs(score) * float(10 ** SCORE_DIGITS) + 0.5)
+        order = np.lexsort((place[coded.indices.to_numpy()], -key, doc))
+        rank = np.arange(len(doc)) - (np.cumsum(self.sizes) - self.sizes)[doc] + 1
+        kept = rank <= (top_n or len(doc))
+        return order[kept], rank[kept]
+
+
+def _known_words(docs: DataFrame, mix: Mapping[str, float], idf: DataFrame | None, vectors: DataFrame | None) -> DataFrame:
+    """Adds ``idf`` and ``vectors``, in the order of ``words``, as far as ``mix`` needs them."""
+    facts = {}
+    if "i" in mix and idf is not None:
+        facts["idf"] = idf.select("word", F.col("idf").alias("fact"))
+    if "s" in mix:
+        if vectors is None:
+            raise ValueError("similarity weights need word vectors")
+        facts["vectors"] = vectors.select("word", F.col("vector").alias("fact"))
+    if not facts:
+        return docs
+    words = docs.select("doc", F.posexplode("words").alias("place", "word"))
+    for name, table in facts.items():
+        words = words.join(table.withColumnRenamed("fact", name), "word", "left")
+    listed = F.array_sort(F.collect_list(F.struct("place", *facts)))
+    known = words.groupBy("doc").agg(listed.alias("facts")).select("doc", *[F.col(f"facts.{name}").alias(name) for name in facts])
+    return docs.join(known, "doc", "left")
+
+
+def _per_document(docs: DataFrame, mix: Mapping[str, float], idf: DataFrame | None, vectors: DataFrame | None, title_weight: float,
+                  window: int, tokens: str, title: str | None, answer: Callable[[Graphs, np.ndarray], pa.Array], kind: str) -> DataFrame:
+    """``docs`` with ``answer``: what ``answer(graphs, weights)`` says about each document."""
+    if window < 2:
+        raise ValueError("window must be >= 2")
+    mix = normalise_mix(mix)
+    if "p" in mix and title is None:
+        raise ValueError("position weights need titles")
+    nested = isinstance(docs.schema[tokens].dataType.elementType, ArrayType)
+    words: Column = F.flatten(tokens) if nested else F.col(tokens)
+    docs = docs.withColumn("words", F.array_distinct(F.concat(words, title) if title else words))
+    docs = _known_words(docs, mix, idf, vectors)
+    used = ["words", tokens, *([title] if title else []), *[c for c in ("idf", "vectors") if c in docs.columns]]
+
+    def work(*columns: pa.Array) -> pa.Array:
+        out, ends = [], np.cumsum(_lengths(columns[0]) + _lengths(columns[1]))
+        at = 0
+        while at < len(ends) or not out:
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + TOKENS_AT_ONCE, "right"))) if len(ends) else 0
+            part = dict(zip(used, (c.slice(at, to - at) for c in columns)))
+            graphs = Graphs.of(part["words"], part[tokens], part.get(title), window)
+            known = pc.fill_null(part["idf"].flatten(), 1.0).to_numpy(zero_copy_only=False) if "idf" in part else np.ones(len(graphs.words))
+            out.append(answer(graphs, graphs.weights(mix, title_weight, known, part["vectors"].flatten() if "vectors" in part else None)))
+            at = max(to, at + 1)
+        return pa.concat_arrays(out)
+
+    return docs.withColumn("answer", F.arrow_udf(work, kind)(*used))
+
+
+def _listed(counts: np.ndarray, **fields) -> pa.Array:
+    arrays = [pa.array(v) if isinstance(v, np.ndarray) else v for v in fields.values()]
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.StructArray.from_arrays(arrays, list(fields)))
+
+
+def weighted_edges(docs: DataFrame, mix: Mapping[str, float], idf: DataFrame | None = None, vectors: DataFrame | None = None,
+                   title_weight: float = TITLE_WEIGHT, window: int = 5, tokens: str = "nouns", title: str | None = None) -> DataFrame:
+    """The links of every document: ``(doc, src, dst, weight)``, each direction once."""
+    def links(graphs: Graphs, weights: np.ndarray) -> pa.Array:
+        doc = np.repeat(np.arange(len(graphs.sizes)), graphs.sizes)
+        return _listed(np.bincount(doc[graphs.src], minlength=len(graphs.sizes)), src=graphs.words.take(pa.array(graphs.src)),
+                       dst=graphs.words.take(pa.array(graphs.dst)), weight=weights)
+
+    found = _per_document(docs, mix, idf, vectors, title_weight, window, tokens, title, links, "array<struct<src:string,dst:string,weight:double>>")
+    return found.select("doc", F.explode("answer").alias("e")).select("doc", "e.*")
+
+
+def textrank(docs: DataFrame, mix: Mapping[str, float], idf: DataFrame | None = None, vectors: DataFrame | None = None,
+             title_weight: float = TITLE_WEIGHT, damping: float = DAMPING, max_iter: int = MAX_ITER, tol: float = TOLERANCE,
+             top_n: int | None = None, carry: Sequence[str] = (), window: int = 5, tokens: str = "nouns", title: str | None = None) -> DataFrame:
+    """Scored words of every document, isolated ones included: ``(doc, carry..., word, score, rank)``.
+
+    With ``top_n`` only the best ``top_n`` of each document, by score rounded to 6 places, then by word.
     """
-    carry = list(carry)
-    spark = nodes.sparkSession
-    n_buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    node_rows = nodes.select("doc", *carry, "word", F.lit(None).cast("string").alias("dst"),
-                             F.lit(None).cast("double").alias("weight"))
-    edge_rows = weighted_edges.select("doc", *[F.lit(None).cast(nodes.schema[c].dataType).alias(c)
-                                               for c in carry],
-                                      F.col("src").alias("word"), "dst", "weight")
-    rows = node_rows.unionByName(edge_rows).withColumn(
-        "_bucket", F.pmod(F.xxhash64("doc"), F.lit(n_buckets)))
-    fields = ([T.StructField("doc", T.StringType())] + [nodes.schema[c] for c in carry]
-              + [T.StructField("word", T.StringType()), T.StructField("score", T.DoubleType())])
-    if top_n:
-        fields.append(T.StructField("rank", T.IntegerType()))
-    return rows.groupBy("_bucket").applyInPandas(
-        _rank_kernel(damping, max_iter, tol, top_n, carry), T.StructType(fields))
+    def ranked(graphs: Graphs, weights: np.ndarray) -> pa.Array:
+        score = graphs.scores(weights, damping, max_iter, tol)
+        nodes, rank = graphs.best(score, top_n)
+        counts = np.minimum(graphs.sizes, top_n or len(score))
+        return _listed(counts, word=graphs.words.take(pa.array(nodes)), score=score[nodes], rank=rank.astype(np.int32))
+
+    found = _per_document(docs, mix, idf, vectors, title_weight, window, tokens, title, ranked, "array<struct<word:string,score:double,rank:int>>")
+    return found.select("doc", *carry, F.explode("answer").alias("w")).select("doc", *carry, "w.*")
 
 
 def top_keywords(scores: DataFrame, top_n: int = TOP_N) -> DataFrame:

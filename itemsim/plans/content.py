@@ -3,7 +3,7 @@
 Steps (all distributed):
 
 1. :func:`description_documents`: distinct descriptions (optionally with the
-   catalog display name as label and title), nouns and word graph.
+   catalog display name as label and title) and their nouns.
 2. :func:`keyword_table`: TextRank scores and the top keywords per document.
 3. :func:`keyword_vector_sums`: element-wise sum of the keywords' word vectors.
 4. :func:`similar_by_keywords`: ``k`` most similar documents with a different
@@ -33,39 +33,29 @@ LONGEST_DESCRIPTION = 1 << 24
 
 
 def description_documents(tagged_text: DataFrame, catalog: DataFrame | None = None,
-                          as_of: int | None = None, window: int = 5,
-                          with_title: bool = False) -> DataFrame:
-    """Distinct documents with ``nouns``, optional ``title`` and the graph ``edges``."""
+                          as_of: int | None = None, with_title: bool = False) -> DataFrame:
+    """Distinct documents with their ``nouns`` and, if asked for, the ``title`` words of the display name."""
     docs = X.extract_nouns(X.text_documents(tagged_text, catalog, as_of))
-    title = None
-    if with_title:
-        docs = docs.withColumn("title", X.title_words(F.col("app_name")))
-        title = "title"
-    return X.edge_arrays(docs, window, "nouns", title)
+    return docs.withColumn("title", X.title_words(F.col("app_name"))) if with_title else docs
+
+
+def _title(docs: DataFrame) -> str | None:
+    return "title" if "title" in docs.columns else None
 
 
 def weighted_graph(docs: DataFrame, mix: Mapping[str, float], idf: DataFrame | None = None,
-                   vectors: DataFrame | None = None, title_weight: float = R.TITLE_WEIGHT) -> DataFrame:
+                   vectors: DataFrame | None = None, window: int = 5) -> DataFrame:
     """Edge table of the documents weighted by ``mix``."""
-    edges = X.graph_edges(docs)
-    titles = docs.select("doc", "title") if "title" in docs.columns else None
-    return R.mixed_weights(edges, mix, titles, idf, vectors, title_weight)
+    return R.weighted_edges(docs, mix, idf, vectors, window=window, title=_title(docs))
 
 
-def keyword_scores(docs: DataFrame, mix: Mapping[str, float] | None = None, idf: DataFrame | None = None,
-                   vectors: DataFrame | None = None, title_weight: float = R.TITLE_WEIGHT,
-                   damping: float = R.DAMPING, max_iter: int = R.MAX_ITER,
-                   tol: float = R.TOLERANCE, top_n: int | None = None,
-                   carry: Sequence[str] = ()) -> DataFrame:
-    """TextRank score of every node of every document: ``(doc, carry..., word, score)``.
+def keyword_scores(docs: DataFrame, mix: Mapping[str, float] | None = None, top_n: int | None = None,
+                   carry: Sequence[str] = (), **kwargs) -> DataFrame:
+    """TextRank score of every node of every document: ``(doc, carry..., word, score, rank)``.
 
-    With ``top_n`` only each document's best ``top_n`` words, with ``rank``.
+    With ``top_n`` only each document's best ``top_n`` words.
     """
-    mix = mix or {"u": 1.0}
-    title = "title" if "title" in docs.columns else None
-    nodes = X.graph_nodes(docs, "nouns", title, keep=("doc", *carry))
-    edges = weighted_graph(docs, mix, idf, vectors, title_weight)
-    return R.textrank(nodes, edges, damping, max_iter, tol, top_n, carry)
+    return R.textrank(docs, mix or {"u": 1.0}, top_n=top_n, carry=carry, title=_title(docs), **kwargs)
 
 
 def keyword_table(docs: DataFrame, top_n: int = R.TOP_N, carry: Sequence[str] = (), **kwargs) -> DataFrame:
@@ -135,13 +125,13 @@ def similar_by_keywords(tagged_text: DataFrame, catalog: DataFrame, as_of: int,
     """
     if k <= 0:
         raise ValueError("k must be positive")
-    docs = description_documents(tagged_text, catalog, as_of, window).persist()
+    docs = description_documents(tagged_text, catalog, as_of).persist()
     if word_vectors is None:
         vectors = train_description_vectors(tagged_text, catalog, as_of, settings)
         dim = settings.vector_size
     else:
         vectors, dim = word_vector_table(word_vectors, word_dim), word_dim
-    inst, ranked = similar_documents(docs, keyword_table(docs, top_n).select("doc", "word"), vectors, k, dim, missing)
+    inst, ranked = similar_documents(docs, keyword_table(docs, top_n, window=window).select("doc", "word"), vectors, k, dim, missing)
     items = inst.select(F.col("key").alias("item"), F.col("app_name").alias("label"))
     out = scored_rows(items, ranked, None, as_of if numbered else None, digits)
     return out if numbered else out.select("app_package", "sim_apps")

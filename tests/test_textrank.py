@@ -1,24 +1,18 @@
 """TextRank scores on small hand-made graphs (values worked out by hand)."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from itemsim.operators import text as X
 from itemsim.operators import textrank as R
 
 
 def _scores(spark, sentences, title=None, window=5, mix=None, max_iter=20, idf=None, vectors=None):
     rows = [("d1", sentences, title or [])]
     docs = spark.createDataFrame(rows, "doc string, sents array<array<string>>, title array<string>")
-    docs = X.edge_arrays(docs, window, "sents", "title" if title else None)
-    nodes = X.graph_nodes(docs, "sents", "title" if title else None)
-    edges = X.graph_edges(docs)
-    titles = docs.select("doc", "title")
     idf_df = None if idf is None else spark.createDataFrame(list(idf.items()), "word string, idf double")
     vec_df = None if vectors is None else spark.createDataFrame(
         [(w, [float(x) for x in v]) for w, v in vectors.items()], "word string, vector array<double>")
-    weighted = R.mixed_weights(edges, mix or {"u": 1}, titles, idf_df, vec_df)
-    out = R.textrank(nodes, weighted, max_iter=max_iter)
+    out = R.textrank(docs, mix or {"u": 1}, idf_df, vec_df, max_iter=max_iter, window=window, tokens="sents",
+                     title="title" if title else None)
     return {r["word"]: r["score"] for r in out.collect()}
 
 
