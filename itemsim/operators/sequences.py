@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.operators.ranking import position_index
@@ -175,14 +175,11 @@ def context_pairs(interactions: DataFrame, vocabulary: DataFrame, window: int =
     pieces = training_sentences(events, by, max_len=max(PAIRED_ITEMS, 3 * window), window=window)
     new = F.when(F.col("chunk") == 0, 1).otherwise(int(window))
     ahead, back = (F.array(*[F.lit(weight_of(sign * o, window)) for o in range(1, window + 1)]) for sign in (1, -1))
-
-    def with_earlier(at: Column) -> Column:
-        one = F.get("items", at)
-        return F.flatten(F.transform(F.sequence(F.lit(1), F.least(at, F.lit(int(window)))), lambda o: F.array(
-            F.struct(F.get("items", at - o).alias("center"), one.alias("context"), F.get(ahead, o - 1).alias("w")),
-            F.struct(one.alias("center"), F.get("items", at - o).alias("context"), F.get(back, o - 1).alias("w")))))
-
-    pairs = F.flatten(F.transform(F.sequence(new, F.size("items") - 1), with_earlier))
-    rows = pieces.where(F.size("items") > new).select(*by, F.explode(pairs).alias("p")).select(*by, "p.*")
-    return rows.groupBy(*by, "center", "context").agg(
+    before = F.slice("items", F.greatest(F.col("at") - int(window) + 1, F.lit(1)), F.least(F.col("at"), F.lit(int(window))))
+    later = (pieces.select(*by, "items", new.alias("new"), F.posexplode("items").alias("at", "b"))
+             .where(F.col("at") >= F.col("new")).select(*by, "b", F.reverse(before).alias("before")))
+    pairs = later.select(*by, "b", F.posexplode("before").alias("o", "a"))
+    both = F.explode(F.array(F.struct(F.col("a").alias("center"), F.col("b").alias("context"), F.get(ahead, F.col("o")).alias("w")),
+                             F.struct(F.col("b").alias("center"), F.col("a").alias("context"), F.get(back, F.col("o")).alias("w"))))
+    return pairs.select(*by, both.alias("p")).select(*by, "p.*").groupBy(*by, "center", "context").agg(
         F.sum("w").alias("weight"), F.count(F.lit(1)).alias("pair_count"))
