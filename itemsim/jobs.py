@@ -783,7 +783,7 @@ def _stream_locations(spark: SparkSession, name: str, folder: str) -> tuple[str,
     They must live and go together: progress without its sink would skip files
     whose output is gone.
     """
-    base = f"{checkpoint_root(spark)}/streams/{name}_{_tag(folder)}"
+    base = f"{checkpoint_root(spark)}/partial_streams/{name}_{_tag(folder)}"
     return f"{base}/sink", f"{base}/progress"
 
 

@@ -1,29 +1,30 @@
 """Structured Streaming jobs over arriving log files.
 
-Every job reads its log as a file stream, keeps its progress in a checkpoint
-folder and writes each micro-batch's output into its own ``batch_id``
-partition of a Parquet sink with dynamic partition overwrite.  A batch that is
-replayed after a stop therefore replaces its own partition instead of adding
-to it, so a restart neither loses nor double-counts rows.  Readers merge the
-batch partitions:
-
-- running counts are kept in Spark's state store (update mode) and the sink
-  holds each key's latest value: read with ``max_by(value, batch_id)``;
-- sequences and distinct-user counts keep per-batch partials and merge them
-  on read (concatenate and sort, or sum and count distinct).
+Every job reads its log as a file stream and keeps its progress in a checkpoint folder.  Each
+micro-batch is reduced to a partial result (counts or partial sequences) in a folder of its own, so no
+state is held between batches.  A batch that is replayed after a stop replaces its own
+folder instead of adding to it, so a restart neither loses nor double-counts rows.
+
+Partial results can be merged in any grouping.  Once ``MERGE_AFTER`` batches have come
+together, all finished ones are merged into a new version of the whole, which counts from the moment it is
+complete.  Readers take the last complete version and the batches after it.  Folders that this makes
+superfluous are left in place, for the library deletes nothing of earlier runs; ``superseded`` lists them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from itemsim.operators import interactions as I
-from itemsim.sources.tables import path_exists
 from itemsim.sources.ingest import ACTION_LOG_SCHEMA, EVENT_LOG_SCHEMA
+from itemsim.sources.tables import child_names, path_exists
+
+MERGE_AFTER = 64
 
 
 def read_log_stream(spark: SparkSession, source: str, schema: T.StructType,
@@ -35,22 +36,50 @@ def read_log_stream(spark: SparkSession, source: str, schema: T.StructType,
     return reader.parquet(source)
 
 
-def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(sink))
-    return write
+@dataclass(frozen=True)
+class Partials:
+    """How a stream's rows become a partial result of type ``schema``, and how such results are merged."""
+
+    schema: str
+    reduce: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+
+
+def _versions(spark: SparkSession, sink: str) -> tuple[int, list[int]]:
+    """The last batch of the last complete merged version (-1 without one), and the batches after it."""
+    def numbers(folder: str) -> list[int]:
+        return sorted(int(n.partition("=")[2]) for n in child_names(spark, f"{sink}/{folder}") if "=" in n)
+
+    merged = max((n for n in numbers("merged") if path_exists(spark, f"{sink}/merged/upto={n}/_SUCCESS")), default=-1)
+    return merged, [n for n in numbers("batches") if n > merged]
+
 
+def _read(spark: SparkSession, sink: str, partials: Partials, before: int | None = None) -> DataFrame:
+    merged, batches = _versions(spark, sink)
+    paths = [f"{sink}/merged/upto={merged}"] * (merged >= 0) + [f"{sink}/batches/batch_id={n}" for n in batches if before is None or n < before]
+    if not paths:
+        return spark.createDataFrame([], partials.schema)
+    return spark.read.schema(partials.schema).parquet(*paths)
 
-def run_stream(stream: DataFrame, sink: str, checkpoint: str, per_batch=None,
-               output_mode: str = "append", available_now: bool = True):
+
+def superseded(spark: SparkSession, sink: str) -> list[str]:
+    """Folders of a sink that a complete merged version replaces, for clean-up jobs."""
+    merged, _ = _versions(spark, sink)
+    every = [f"{folder}/{n}" for folder in ("batches", "merged") for n in child_names(spark, f"{sink}/{folder}") if "=" in n]
+    return [f"{sink}/{n}" for n in every if int(n.partition("=")[2]) < merged + n.startswith("batches")]
+
+
+def run_stream(stream: DataFrame, sink: str, checkpoint: str, partials: Partials, available_now: bool = True):
     """Starts the stream into ``sink``; with ``available_now`` it processes every
     available file and returns after the query stops."""
-    transform = per_batch or (lambda df: df)
-    writer = _batch_writer(sink)
-    q = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: writer(transform(df), bid)))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        partials.reduce(batch).write.mode("overwrite").parquet(f"{sink}/batches/batch_id={int(batch_id)}")
+        # Only this batch can still be replayed; all before it are final.
+        if len(_versions(spark, sink)[1]) > MERGE_AFTER:
+            partials.merge(_read(spark, sink, partials, batch_id)).write.mode("overwrite").parquet(f"{sink}/merged/upto={int(batch_id) - 1}")
+
+    q = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     q = q.trigger(availableNow=True) if available_now else q
     handle = q.start()
     if available_now:
@@ -58,31 +87,24 @@ def run_stream(stream: DataFrame, sink: str, checkpoint: str, per_batch=None,
     return handle
 
 
-def _read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """All batches of a sink; a stream that has had no data yet has no sink and gives no rows."""
-    if path_exists(spark, sink):
-        return spark.read.parquet(sink)
-    return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())]))
+def _up_to_date(stream: DataFrame, sink: str, checkpoint: str, partials: Partials) -> DataFrame:
+    """Takes in what has arrived and returns the merged result."""
+    run_stream(stream, sink, checkpoint, partials)
+    return partials.merge(_read(stream.sparkSession, sink, partials))
 
 
-# ---------------------------------------------------------------- sequences
-def _partial_sequences(events: DataFrame) -> DataFrame:
-    return events.groupBy("segment", "user").agg(
-        F.array_sort(F.collect_list(F.struct("ts", "item"))).alias("part"))
+def _counts(schema: str, keys: list[str], **counts) -> Partials:
+    """Partial counts by ``keys``; they are merged by adding them."""
+    return Partials(schema, lambda rows: rows.groupBy(*keys).agg(*[c.alias(n) for n, c in counts.items()]),
+                    lambda parts: parts.groupBy(*keys).agg(*[F.sum(n).cast("long").alias(n) for n in counts]))
 
 
-PARTIAL_SEQUENCE_SCHEMA = T.StructType([
-    T.StructField("segment", T.StringType()), T.StructField("user", T.StringType()),
-    T.StructField("part", T.ArrayType(T.StructType([T.StructField("ts", T.StringType()),
-                                                   T.StructField("item", T.StringType())])))])
-
-
-def read_sequences(spark: SparkSession, sink: str) -> DataFrame:
-    """Merges the per-batch partial sequences: ``(segment, user, items)`` ordered by (ts, item)."""
-    parts = _read_sink(spark, sink, PARTIAL_SEQUENCE_SCHEMA)
-    return (parts.groupBy("segment", "user")
-            .agg(F.array_sort(F.flatten(F.collect_list("part"))).alias("_s"))
-            .select("segment", "user", F.col("_s.item").alias("items")))
+# ---------------------------------------------------------------- sequences
+def _sequences() -> Partials:
+    """Partial sequences ordered by time, then item."""
+    return Partials("segment string, user string, part array<struct<ts:string,item:string>>",
+                    lambda rows: rows.groupBy("segment", "user").agg(F.array_sort(F.collect_list(F.struct("ts", "item"))).alias("part")),
+                    lambda parts: parts.groupBy("segment", "user").agg(F.array_sort(F.flatten(F.collect_list("part"))).alias("part")))
 
 
 def action_events_stream(stream: DataFrame, catalog: DataFrame, as_of: int, code: int = 1) -> DataFrame:
@@ -122,8 +144,7 @@ def stream_action_sequences(spark: SparkSession, source: str, catalog: DataFrame
     """Keeps per-user action sequences up to date as action-log files arrive."""
     events = action_events_stream(read_log_stream(spark, source, ACTION_LOG_SCHEMA,
                                                   max_files_per_trigger), catalog, as_of, code)
-    run_stream(events, sink, checkpoint, _partial_sequences)
-    return read_sequences(spark, sink)
+    return _up_to_date(events, sink, checkpoint, _sequences()).select("segment", "user", F.col("part.item").alias("items"))
 
 
 def stream_install_sequences(spark: SparkSession, source: str, application: DataFrame,
@@ -132,33 +153,17 @@ def stream_install_sequences(spark: SparkSession, source: str, application: Data
     """Keeps per-user install sequences up to date from the client event stream."""
     events = install_events_stream(read_log_stream(spark, source, EVENT_LOG_SCHEMA,
                                                    max_files_per_trigger), application, package_map, as_of)
-    run_stream(events, sink, checkpoint, _partial_sequences)
-    return read_sequences(spark, sink)
+    return _up_to_date(events, sink, checkpoint, _sequences()).select("segment", "user", F.col("part.item").alias("items"))
 
 
 # ---------------------------------------------------------------- running counts
-def read_latest(spark: SparkSession, sink: str, keys: list[str], values: list[str],
-                schema: T.StructType) -> DataFrame:
-    """Latest value of each key over the batch partitions of an update-mode sink."""
-    rows = _read_sink(spark, sink, schema)
-    return rows.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
-
-
-DAILY_ITEM_COUNT_SCHEMA = T.StructType([
-    T.StructField("stat_date", T.LongType()), T.StructField("pak_id", T.StringType()),
-    T.StructField("oper_event", T.IntegerType()), T.StructField("events", T.LongType())])
-
-
 def stream_daily_item_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-arrival-day counts of action events per package and action code."""
-    s = read_log_stream(spark, source, ACTION_LOG_SCHEMA, max_files_per_trigger)
-    counts = (s.where(F.col("pak_id").isNotNull() & F.col("stat_date").isNotNull()
-                      & F.col("oper_event").isNotNull())
-              .groupBy("stat_date", "pak_id", "oper_event").agg(F.count(F.lit(1)).alias("events")))
-    run_stream(counts, sink, checkpoint, output_mode="update")
-    return read_latest(spark, sink, ["stat_date", "pak_id", "oper_event"], ["events"],
-                       DAILY_ITEM_COUNT_SCHEMA)
+    rows = read_log_stream(spark, source, ACTION_LOG_SCHEMA, max_files_per_trigger).where(
+        F.col("pak_id").isNotNull() & F.col("stat_date").isNotNull() & F.col("oper_event").isNotNull())
+    return _up_to_date(rows, sink, checkpoint, _counts(
+        "stat_date bigint, pak_id string, oper_event int, events bigint", ["stat_date", "pak_id", "oper_event"], events=F.count(F.lit(1))))
 
 
 def event_day(ts) -> "F.Column":
@@ -169,30 +174,14 @@ def event_day(ts) -> "F.Column":
     return F.when(ok, F.date_format(parsed, "yyyyMMdd").cast("long"))
 
 
-LATE_SCHEMA = T.StructType([T.StructField("stat_date", T.LongType()), T.StructField("rows", T.LongType()),
-                            T.StructField("late", T.LongType()), T.StructField("early", T.LongType()),
-                            T.StructField("unreadable", T.LongType())])
-
-
 def stream_late_row_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Per arrival day: all rows, rows with an earlier or later event day, and unreadable times."""
-    s = read_log_stream(spark, source, ACTION_LOG_SCHEMA, max_files_per_trigger)
-    d = event_day(F.col("oper_time"))
-    counts = (s.where(F.col("stat_date").isNotNull()).withColumn("_d", d)
-              .groupBy("stat_date").agg(
-                  F.count(F.lit(1)).alias("rows"),
-                  F.count(F.when(F.col("_d") < F.col("stat_date"), 1)).alias("late"),
-                  F.count(F.when(F.col("_d") > F.col("stat_date"), 1)).alias("early"),
-                  F.count(F.when(F.col("_d").isNull(), 1)).alias("unreadable")))
-    run_stream(counts, sink, checkpoint, output_mode="update")
-    return read_latest(spark, sink, ["stat_date"], ["rows", "late", "early", "unreadable"], LATE_SCHEMA)
-
-
-INSTALL_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("stat_date", T.LongType()), T.StructField("segment", T.StringType()),
-    T.StructField("packageid", T.LongType()), T.StructField("user", T.StringType()),
-    T.StructField("n", T.LongType())])
+    rows = read_log_stream(spark, source, ACTION_LOG_SCHEMA, max_files_per_trigger).where(F.col("stat_date").isNotNull())
+    day = event_day(F.col("oper_time"))
+    return _up_to_date(rows, sink, checkpoint, _counts(
+        "stat_date bigint, rows bigint, late bigint, early bigint, unreadable bigint", ["stat_date"], rows=F.count(F.lit(1)),
+        late=F.count_if(day < F.col("stat_date")), early=F.count_if(day > F.col("stat_date")), unreadable=F.count_if(day.isNull())))
 
 
 def stream_daily_install_counts(spark: SparkSession, source: str, application: DataFrame,
@@ -202,10 +191,7 @@ def stream_daily_install_counts(spark: SparkSession, source: str, application: D
     events = install_events_stream(read_log_stream(spark, source, EVENT_LOG_SCHEMA,
                                                    max_files_per_trigger),
                                    application, package_map, as_of, keep_day=True)
-    def partial(df: DataFrame) -> DataFrame:
-        return df.groupBy("stat_date", "segment", "packageid", "user").agg(F.count(F.lit(1)).alias("n"))
-
-    run_stream(events, sink, checkpoint, partial)
-    parts = _read_sink(spark, sink, INSTALL_PARTIAL_SCHEMA)
-    return parts.groupBy("stat_date", "segment", "packageid").agg(
-        F.sum("n").cast("long").alias("installs"), F.countDistinct("user").alias("users"))
+    by_user = _up_to_date(events, sink, checkpoint, _counts(
+        "stat_date bigint, segment string, packageid bigint, user string, n bigint", ["stat_date", "segment", "packageid", "user"], n=F.count(F.lit(1))))
+    return by_user.groupBy("stat_date", "segment", "packageid").agg(
+        F.sum("n").cast("long").alias("installs"), F.count("user").alias("users"))
