@@ -9,7 +9,8 @@ sequence.  The linear program asks for a number of sequences per configuration
 that uses up every length.  Multiplicative weights solve it: each length has a
 price that falls as the length gets covered, and a knapsack dynamic program
 finds the configuration of highest price.  Its solution is rounded down, and
-what is left is placed by best fit, longest pieces first.
+what is left is placed by best fit, longest pieces first.  Where rounding leaves too few
+short pieces to fill gaps with, best fit alone needs fewer sequences and is taken.
 
 Defined cases: a document without tokens makes no piece; pieces that are equal
 get different places; pieces longer than a sequence are refused.
@@ -66,6 +67,8 @@ def fractional_packing(counts: np.ndarray, rounds: int = 300, rate: float = 4.0,
         prices = np.where(present, np.arange(capacity + 1) * np.exp(-rate * share), 0.0)
         prices[1:] = np.maximum(prices[1:], 1e-12)
         used = np.where(present, best_configuration(prices), 0)
+        if not used.any():
+            break
         amount = step * (counts[used > 0] / used[used > 0]).min()
         share[present] += amount * used[present] / counts[present]
         chosen.append((used, amount))
@@ -74,7 +77,13 @@ def fractional_packing(counts: np.ndarray, rounds: int = 300, rate: float = 4.0,
 
 
 def plan_places(counts: np.ndarray) -> pd.DataFrame:
-    """Places for ``counts[l]`` pieces of every length ``l``.
+    """Places for ``counts[l]`` pieces of every length ``l``, in as few sequences as the program or best fit alone needs."""
+    plans = [deal(counts, fractional_packing(counts)), deal(counts, [])]
+    return min(plans, key=lambda p: (p["sequence"] + p["n"]).max())
+
+
+def deal(counts: np.ndarray, configurations: list[tuple[np.ndarray, float]]) -> pd.DataFrame:
+    """Deals pieces to whole numbers of the ``configurations``, and the others by best fit.
 
     Each row deals ``n`` pieces of ``length``, from the one numbered ``first``
     on, to as many sequences, from ``sequence`` on, at ``offset`` in each.
@@ -87,7 +96,7 @@ def plan_places(counts: np.ndarray) -> pd.DataFrame:
         rows.append((length, dealt[length], n, sequence, offset))
         dealt[length] += n
 
-    for used, amount in fractional_packing(counts):
+    for used, amount in configurations:
         n, offset = int(amount), 0
         if n:
             for length in np.repeat(np.arange(capacity + 1), used)[::-1]:
