@@ -1,7 +1,7 @@
 """Exact list membership of web addresses with a cascade of Bloom filters.
 
 A rule is a host and the beginning of a path.  An address can only be matched by
-its own keys: its host or a parent domain, joined with a beginning of its path.
+its own keys: its host or a parent domain, joined with a beginning of its path, as long as those of some rule.
 All keys of all addresses are the universe.  Level 0 of the cascade encodes the
 listed keys; level 1 the keys of the universe that pass level 0 but are not
 listed; level 2 the listed keys that pass level 1; and so on until no key passes
@@ -125,8 +125,10 @@ def match_rules(pages: DataFrame, rules: list[tuple[str, str, str]], *, url: str
         verdicts.setdefault(rule_host + rule_path, verdict)
     lengths = sorted({len(rule_path) for _, _, rule_path in rules}, reverse=True)
     parsed = pages.withColumn("host", host(F.col(url))).withColumn("path", path(F.col(url)))
-    labels = F.split("host", r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # Parent domains with as many labels as some rule's host.
+    depths = sorted({rule_host.count(".") + 1 for _, rule_host, _ in rules})
+    dots = F.char_length("host") - F.char_length(F.replace("host", F.lit(".")))
+    domains = F.filter(F.array(*[F.when(dots >= n - 1, F.substring_index("host", ".", -n)) for n in depths]), F.isnotnull) if depths else F.array().cast("array<string>")
     starts = F.array(*[F.when(F.char_length("path") >= n, F.substring("path", 1, n)) for n in lengths]) if lengths else F.array().cast("array<string>")
     keys = F.flatten(F.transform(domains, lambda d: F.transform(F.filter(starts, F.isnotnull), lambda p: F.concat(d, p))))
     keys = F.when(F.col("host") != "", F.array_distinct(keys)).otherwise(F.array().cast("array<string>"))
