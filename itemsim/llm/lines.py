@@ -6,8 +6,8 @@ key found in enough documents loses its lines everywhere but in the document
 with the largest id, so one copy of every passage stays.  Other lines are put
 together again in their order.
 
-Only hashes and ids are shuffled for the counts, each at most once per
-document; texts are shuffled once, to meet their own list of dropped keys.
+Only hashes and ids are shuffled for the counts; texts are shuffled once, to meet
+their own list of dropped keys.  Within one document 64 bits tell its keys apart.
 
 Defined cases: a null or empty text is one empty line; a null id sorts below
 all others; rows with the same id count as one document; further columns pass
@@ -38,13 +38,13 @@ def drop_shared_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     """``docs`` with ``text`` rid of shared lines, and the struct column ``lines``: ``n_lines`` before and ``n_dropped``."""
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
     long = F.filter(lines, lambda x: F.char_length(line_key(x)) >= min_chars)
-    held = docs.select(F.col(key).alias("id"), F.explode(F.array_distinct(F.transform(long, _code))).alias("code"))
+    held = docs.select(F.col(key).alias("id"), F.explode(F.transform(long, _code)).alias("code"))
     shared = (held.groupBy("code").agg(F.count_distinct(F.struct("id")).alias("n_docs"), F.max("id").alias("keeper"))
               .where(F.col("n_docs") >= min_docs).select("code", "keeper"))
     dropped = (held.join(shared, "code").where(~F.col("id").eqNullSafe(F.col("keeper")))
-               .groupBy("id").agg(F.collect_set("code").alias("dropped")).select(F.col("id").alias("dropped_id"), "dropped"))
+               .groupBy("id").agg(F.collect_set("code.a").alias("dropped")).select(F.col("id").alias("dropped_id"), "dropped"))
     joined = docs.join(dropped, F.col(key).eqNullSafe(F.col("dropped_id")), "left").drop("dropped_id")
-    kept = F.filter(lines, lambda x: (F.char_length(line_key(x)) < min_chars) | ~F.array_contains("dropped", _code(x)))
+    kept = F.filter(lines, lambda x: (F.char_length(line_key(x)) < min_chars) | ~F.array_contains("dropped", F.xxhash64(line_key(x))))
     kept = F.when(F.col("dropped").isNull(), lines).otherwise(kept)
     return (joined.withColumn("lines", F.struct(lines.alias("all"), kept.alias("kept")))
             .withColumn(text, F.array_join("lines.kept", "\n"))
