@@ -5,7 +5,9 @@ import hashlib
 import importlib.util
 import itertools
 import os
+import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -155,3 +157,26 @@ def test_every_term_with_evidence_is_in_the_lexicon(spark):
 @pytest.mark.parametrize("name", ["mixed_sources", "packed_documents", "stored_tokens", "personal_data", "unshared_lines", "quality_ledger", "judged_urls", "similar_embeddings", "toxicity_scores", "near_duplicate_documents"])
 def test_empty_tables(spark, empty_folder, name):
     assert getattr(queries, name)(spark, empty_folder).count() == 0
+
+
+def test_packing_needs_no_more_sequences_than_best_fit():
+    from itemsim.llm import packing
+
+    r = random.Random(3)
+    counts = np.zeros(1025, np.int64)
+    for _ in range(4000):
+        counts[min(1024, int(r.lognormvariate(5, 1.2)) + 1)] += 1
+    for times in (1, 1000):
+        plan, best_fit = packing.plan_places(counts * times), packing.deal(counts * times, [])
+        assert np.array_equal(np.bincount(plan["length"], plan["n"], 1025), counts * times)
+        assert (plan["sequence"] + plan["n"]).max() <= (best_fit["sequence"] + best_fit["n"]).max()
+
+
+def test_long_hosts_and_many_lines_end_soon(spark, tmp_path):
+    """A host of 50,000 labels, and texts of 20,000 different lines that all are dropped; work grows in proportion to both."""
+    host = "a." * 50_000 + "net"
+    spark.createDataFrame([(1, f"http://{host}/x")], "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert queries.judged_urls(spark, str(tmp_path)).select("rule", "verdict").collect() == [("net/", "block")]
+    text = "\n".join(f"a line that is long enough {i}" for i in range(20_000))
+    spark.createDataFrame([(i, text) for i in range(3)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {(r.doc_id, r.n_lines, r.n_dropped) for r in queries.unshared_lines(spark, str(tmp_path)).collect()} == {(0, 20_000, 20_000), (1, 20_000, 20_000), (2, 20_000, 0)}
