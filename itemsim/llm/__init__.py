@@ -10,7 +10,9 @@ embeddings); every function takes and returns DataFrames:
 - ``packing``: filling fixed-length sequences with tokenized documents.
 - ``token_store``: compressed token ids on disk.
 - ``embeddings``: near duplicates by exact vector distance.
-- ``toxicity``, ``pii``: scoring texts and finding personal data.
+- ``toxicity``, ``pii``, ``credentials``: scoring texts, finding personal data and secrets.
+- ``conversations``: cheapest repair of damaged conversations.
+- ``search``: exact ranked search over an index of signatures.
 - ``urls``: exact list membership of web addresses.
 
 ``queries`` applies them to the tables of a folder.

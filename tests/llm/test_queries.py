@@ -154,7 +154,7 @@ def test_every_term_with_evidence_is_in_the_lexicon(spark):
     assert set(toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).terms) == terms
 
 
-@pytest.mark.parametrize("name", ["mixed_sources", "packed_documents", "stored_tokens", "personal_data", "unshared_lines", "quality_ledger", "judged_urls", "similar_embeddings", "toxicity_scores", "near_duplicate_documents"])
+@pytest.mark.parametrize("name", ["mixed_sources", "packed_documents", "stored_tokens", "personal_data", "unshared_lines", "quality_ledger", "judged_urls", "similar_embeddings", "toxicity_scores", "near_duplicate_documents", "secrets"])
 def test_empty_tables(spark, empty_folder, name):
     assert getattr(queries, name)(spark, empty_folder).count() == 0
 
