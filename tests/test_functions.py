@@ -64,3 +64,12 @@ def test_output_formats(spark):
     assert rows[0]["i"] == "b,c"
     assert rows[1]["s"] == "" and rows[1]["i"] == ""
     assert rows[0]["neg"] == "-0.000001"
+
+
+def test_stat_date_of_a_date_column(spark):
+    from itemsim.sources.partitions import shift_stat_date, stat_date_of
+
+    days = spark.sql("SELECT DATE'2024-03-01' AS d UNION ALL SELECT CAST(NULL AS DATE)")
+    for back in (0, 1, 60):
+        found = {r[0] for r in days.select(stat_date_of(days["d"], back)).collect()}
+        assert found == {shift_stat_date(20240301, -back), None}
