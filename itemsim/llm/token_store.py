@@ -11,7 +11,8 @@ file system:
 Every document is a frame of its own, compressed with the shared dictionary, so
 a short document costs few bytes and can be read without its neighbours.  The
 dictionary is trained on the ids of ``SAMPLE`` documents, the first by the hash
-of their ids; it affects sizes only, never content.
+of their ids, with at most ``SAMPLE_BYTES`` of each; it affects sizes only, never
+content.
 
 Defined cases: null is an empty text, which has the end id alone; documents
 with equal ids keep one frame each; a null id comes first.
@@ -30,20 +31,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from itemsim.llm.tokens import ID_BYTES, encoder
+from itemsim.llm.tokens import ID_BYTES, encoder, token_ids
 from itemsim.session import checkpoint_root
 
 SAMPLE = 1000
+SAMPLE_BYTES = 1 << 14
+SAMPLE_TASKS = 16
 DICTIONARY_BYTES = 1 << 16
 BLOCK_BYTES = 1 << 20
 _BLOCKS = "shard int, block int, dictionary string, doc_ids array<bigint>, offsets array<int>, n_tokens array<bigint>, total bigint, frames binary"
 
 
-def _train(docs: DataFrame, definition: str, key: str, text: str) -> bytes:
+def _train(docs: DataFrame, tokenizer_file: str, end_id: int, key: str, text: str) -> bytes:
     """A dictionary for serialized ids, from a bounded sample."""
     ids = docs.select(F.xxhash64(key).alias("order"), key).orderBy("order", key).limit(SAMPLE)
     texts = docs.join(F.broadcast(ids.select(F.col(key).alias("sampled")).distinct()), F.col(key) == F.col("sampled"), "left_semi")
-    samples = [encoder(definition).encode(r[0] or "") for r in texts.select(text).limit(SAMPLE).toLocalIterator()]
+    encoded = texts.select(text).limit(SAMPLE).repartition(SAMPLE_TASKS).select(token_ids(F.col(text), tokenizer_file, end_id).alias("ids"))
+    samples = [bytes(r[0]) for r in encoded.select(F.substring("ids", 1, SAMPLE_BYTES)).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too few samples to learn from
@@ -60,7 +64,7 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int, path: str | None =
     path = path or f"{checkpoint_root(spark)}/token-store-{uuid.uuid4().hex}"
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    dictionary = _train(docs, definition, key, text)
+    dictionary = _train(docs, tokenizer_file, end_id, key, text)
     digest, end = hashlib.sha256(dictionary).hexdigest(), end_id.to_bytes(ID_BYTES, "little")
     spark.createDataFrame([(digest, bytearray(dictionary))], "dictionary string, data binary").coalesce(1).write.parquet(f"{path}/dictionary")
 
