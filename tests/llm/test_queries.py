@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from itemsim.llm import queries, token_store
+from itemsim.llm import pii, quality, queries, token_store
 
 spec = importlib.util.spec_from_file_location("brute", os.path.join(os.path.dirname(__file__), "brute.py"))
 brute = importlib.util.module_from_spec(spec)
@@ -36,6 +36,15 @@ def test_quality_ledger(spark, folder, docs):
         assert not (r.base_failed and r.kept)
 
 
+def test_ablation_counts_what_each_rule_alone_rejects(spark, folder):
+    ledgers = quality.add_ledger(spark.read.parquet(f"{folder}/documents.parquet")).select("ledger")
+    bits = {name: 1 << i for i, name in enumerate(quality.rules(ledgers["ledger"])) if name in quality.POLICIES["v1"]}
+    failed = [r[0] & sum(bits.values()) for r in ledgers.select("ledger.failures").collect()]
+    expected = {(name, sum(f & bit > 0 for f in failed), sum(f == bit for f in failed)) for name, bit in bits.items()}
+    assert {tuple(r) for r in quality.ablation(ledgers).collect()} == expected
+    assert sum(n for _, _, n in expected) > 0
+
+
 def test_shared_lines(spark, folder, docs):
     same(queries.unshared_lines(spark, folder), brute.unshared_lines(docs))
 
@@ -80,8 +89,6 @@ def test_personal_data(spark, folder, docs):
 
 
 def test_personal_data_of_every_kind_is_learnt_from_few_formats(spark, monkeypatch):
-    from itemsim.llm import pii
-
     monkeypatch.setattr(pii, "TRAINING_SPANS", 1600)
     # Made-up personal data, and a number that only looks like it.
     texts = ["mail a.b@example.com now", "from 10.0.0.1 now", "card 4111 1111 1111 1111 now", "call +1 555 010 0199 now", *["paid 2024 1000 2000 now"] * 6]
@@ -89,6 +96,20 @@ def test_personal_data_of_every_kind_is_learnt_from_few_formats(spark, monkeypat
     assert set(pii.train(docs)[1]) == set(pii.KINDS)
 
 
+def test_redacted_texts_name_the_kinds(spark):
+    # Made-up spans; those of the last text overlap.
+    rows = [("é a@b.org, 1.2.3.4", [("ip", 11, 18, True), ("email", 2, 9, True)]), ("none", []), (None, []), ("", []), ("x 12345678 y", [("card", 2, 8, True), ("phone", 4, 10, False)])]
+    found = spark.createDataFrame(rows, "text string, personal_data array<struct<kind:string,start:bigint,end:bigint,sure:boolean>>")
+    assert [r.text for r in pii.redact(found).collect()] == ["é [email], [ip]", "none", None, "", "x [card] y"]
+
+
+def test_training_bound_leaves_little_to_sort():
+    for sizes in ([5], [10, 20], [1_000_000, 3], [50_000, 400, 9_000_000, 12_000]):
+        bound = pii.enough_below(sizes, 20_000)
+        below = sum(min(size, bound) for size in sizes)
+        assert below == pytest.approx(min(sum(sizes), 22_100))
+
+
 def test_token_store(spark, folder, docs):
     ordered = sorted(docs, key=lambda d: d["doc_id"])
     ids, at, expected = brute.tokens(ordered, tokenizer("word_bpe_49k.json")), 0, []
