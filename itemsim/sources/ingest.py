@@ -4,10 +4,14 @@ Clean rows are written partitioned by ``stat_date`` with dynamic partition
 overwrite, so a run replaces exactly the days present in its input, in both
 tables, and a rerun after a stop produces the same tables.  Unusable rows go, with a reason, only to
 the quarantine table; clean plus quarantined rows are the input, each once.
+Rows without a day are kept there by the input they came from (``undated_from``), and each
+run replaces those of its own input: once their day is corrected, they leave the quarantine.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +19,9 @@ from pyspark.sql import types as T
 from itemsim.functions.numbers import SPACES
 from itemsim.sources.tables import path_exists
 
+# Name that Spark gives the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 ACTION_LOG_SCHEMA = T.StructType([
     T.StructField("imei", T.StringType()), T.StructField("pak_id", T.StringType()),
     T.StructField("oper_event", T.IntegerType()), T.StructField("oper_time", T.StringType()),
@@ -66,18 +73,20 @@ def ingest(spark: SparkSession, source: str, declared: T.StructType, problem: Co
     unusable ones (with ``reason``) to ``quarantine``; returns the clean table."""
     check_schema(spark.read.parquet(source).schema, declared)
     raw = spark.read.schema(declared).parquet(source).withColumn("reason", problem)
-    def writer(df: DataFrame):
-        return (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy(date_col))
-
     clean, bad = raw.where(F.col("reason").isNull()).drop("reason"), raw.where(F.col("reason").isNotNull())
+    name = f"input-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    bad = bad.withColumn("undated_from", F.when(F.col(date_col).isNull(), F.lit(name)))
+    counts = {r[date_col]: r for r in raw.groupBy(date_col).agg(F.count_if(F.col("reason").isNull()).alias("clean"), F.count("reason").alias("bad")).collect()}
     # A day of the input that has no rows for one of the tables is emptied there.
-    counts = raw.groupBy(date_col).agg(F.count_if(F.col("reason").isNull()).alias("clean"), F.count("reason").alias("bad")).collect()
-    for table, rows, part in ((output, clean, "clean"), (quarantine, bad, "bad")):
-        writer(rows).parquet(table)
-        for day in (r[date_col] for r in counts if not r[part]):
-            if path_exists(spark, f"{table}/{date_col}={day}"):
-                rows.drop(date_col).limit(0).write.mode("overwrite").parquet(f"{table}/{date_col}={day}")
+    no_clean = [f"{date_col}={day}" for day, r in counts.items() if not r["clean"]]
+    no_bad = [f"{date_col}={day}/undated_from={NULL_PARTITION}" for day, r in counts.items() if not r["bad"]]
+    if None not in counts:
+        no_bad.append(f"{date_col}={NULL_PARTITION}/undated_from={name}")
+    for table, rows, by, emptied in ((output, clean, [date_col], no_clean), (quarantine, bad, [date_col, "undated_from"], no_bad)):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table)
+        for folder in emptied:
+            if path_exists(spark, f"{table}/{folder}"):
+                rows.drop(*by).limit(0).write.mode("overwrite").parquet(f"{table}/{folder}")
     return spark.read.schema(declared).parquet(output).select(*declared.fieldNames())
 
 

@@ -266,3 +266,19 @@ def test_ingesting_a_corrected_day_replaces_it_in_both_tables(spark):
     assert ingest([good, bad]) == (1, 1)
     assert ingest([good, good]) == (2, 0)
     assert ingest([bad, bad]) == (0, 2)
+
+
+def test_a_row_whose_missing_day_is_corrected_leaves_the_quarantine(spark):
+    root = tempfile.mkdtemp(prefix="ingest-undated-")
+
+    def ingest(source, rows):
+        spark.createDataFrame(rows, G.ACTION_LOG_SCHEMA).write.mode("overwrite").parquet(f"{root}/{source}")
+        clean = G.ingest_action_log(spark, f"{root}/{source}", f"{root}/out", f"{root}/bad").count()
+        return clean, spark.read.parquet(f"{root}/bad").count()
+
+    undated, dated = ("1", "2", 1, "2024-06-01 00:00:00", None), ("1", "2", 1, "2024-06-01 00:00:00", 20240601)
+    assert ingest("first", [undated, undated]) == (0, 2)
+    assert ingest("second", [undated]) == (0, 3)
+    assert ingest("first", [dated, undated]) == (1, 2)
+    assert ingest("first", [dated, dated]) == (2, 1)
+    assert ingest("first", [dated, dated]) == (2, 1)
