@@ -265,8 +265,8 @@ def _cell_assigner(centers, probes: int, key: str, vector: str):
     return assign
 
 
-# Share of the cells that an approximate search looks into by default.
-PROBED_SHARE = 0.06
+# An approximate search looks by default into this many cells, times the square root of their number.
+PROBES_PER_ROOT = 0.9
 
 
 def approximate_top_k(vectors: DataFrame, k: int = 10, key: str = "item", vector: str = "vector",
@@ -276,10 +276,10 @@ def approximate_top_k(vectors: DataFrame, k: int = 10, key: str = "item", vector
 
     Unit vectors are clustered with MLlib k-means into ``cells`` cells (about
     the square root of the row count by default); every vector is a candidate
-    in its nearest cell and a query in its ``probes`` nearest cells (by default a
-    fixed share of all cells, so that recall holds as the table grows), and the
+    in its nearest cell and a query in its ``probes`` nearest cells, and the
     probed cells are scored exactly by :func:`score_blocks`.  Work per item is
-    about ``probes * n / cells`` cosines instead of ``n``.  Only the centroids
+    about ``probes * n / cells`` cosines instead of ``n``; by default the probes
+    grow with the square root of the number of cells, so this is about ``n ** 0.75``.  Only the centroids
     (``cells`` x dimension doubles, bounded by the cell count) reach the
     driver and the tasks.  Scores are exact cosines; only recall is traded.
 
@@ -306,7 +306,7 @@ def approximate_top_k(vectors: DataFrame, k: int = 10, key: str = "item", vector
                 [], "item string, rank int, neighbor string, score double")
         n_cells = cells or max(1, int(math.sqrt(n)))
         n_cells = min(n_cells, n)
-        probes = probes or min(n_cells, max(3, math.ceil(PROBED_SHARE * n_cells)))
+        probes = probes or min(n_cells, max(3, math.ceil(PROBES_PER_ROOT * math.sqrt(n_cells))))
         model = KMeans(k=n_cells, seed=seed, maxIter=max_iter, featuresCol="_f",
                        initMode="k-means||").fit(unit.select(array_to_vector("_u").alias("_f")))
         centers = [list(map(float, c)) for c in model.clusterCenters()]

@@ -118,6 +118,28 @@ def test_approximate_neighbours_recall(spark, sf001):
     assert sum(recalls) / len(recalls) >= 0.9
 
 
+def test_approximate_neighbours_recall_on_a_large_table(spark):
+    import numpy as np
+
+    from itemsim.operators.neighbors import approximate_top_k
+
+    r = np.random.default_rng(11)
+    centres = r.normal(size=(400, 32))
+    vectors = centres[r.integers(0, 400, 50_000)] + 0.7 * r.normal(size=(50_000, 32))
+    table = spark.createDataFrame([(f"i{i}", v) for i, v in enumerate(vectors.tolist())], "item string, vector array<double>")
+    asked = range(0, 50_000, 250)
+    found = defaultdict(set)
+    for row in approximate_top_k(table, 10).where(F.substring("item", 2, 9).cast("int") % 250 == 0).collect():
+        found[row["item"]].add(row["neighbor"])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for i in asked:
+        cosines = unit @ unit[i]
+        cosines[i] = -2
+        hits += len(found[f"i{i}"] & {f"i{j}" for j in np.argpartition(-cosines, 10)[:10]})
+    assert hits / (10 * len(asked)) >= 0.9
+
+
 def test_scored_rows_format_neighbours(spark, sf001):
     ranked = defaultdict(list)
     for r in jobs.top_k_similar_items(spark, sf001).collect():
