@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemsim import jobs
+from itemsim.operators import interactions as I
+from itemsim.plans import behaviour as B
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +67,53 @@ def test_top_keywords_match_brute_force(spark, sf0001):
     assert got == expected
 
 
+def test_noun_scores_match_brute_force(spark, sf0001):
+    expected = Counter()
+    for r in spark.read.parquet(f"{sf0001}/tagged_text.parquet").where("pos_text IS NOT NULL").collect():
+        nouns = [w for w, t in _tokens(r["pos_text"]) if t in ("NN", "NNS")]
+        expected.update((r["pak_id"], w, round(s, 6)) for w, s in (_textrank(nouns) if nouns else {}).items())
+    assert Counter((r["pak_id"], r["word"], round(r["score"], 6)) for r in jobs.textrank_noun_scores(spark, sf0001).collect()) == expected
+
+
+@pytest.mark.parametrize("keywords, weights", [
+    (jobs.textrank_idf_keywords, jobs.idf_edge_weights), (jobs.textrank_title_keywords, jobs.position_edge_weights),
+    (jobs.textrank_similarity_keywords, jobs.similarity_edge_weights), (jobs.textrank_equal_mix_keywords, jobs.mixed_edge_weights)])
+def test_weighted_keywords_follow_the_edge_weights(spark, sf0001, keywords, weights):
+    """The weights themselves are compared with SQL; here plain Python ranks the words over them."""
+    links = defaultdict(dict)
+    repeated = set()
+    for r in weights(spark, sf0001).collect():
+        if (r["src"], r["dst"]) in links[r["pak_id"]]:
+            repeated.add(r["pak_id"])
+        links[r["pak_id"]][r["src"], r["dst"]] = r["weight"]
+    titles = defaultdict(set)
+    if keywords in (jobs.textrank_title_keywords, jobs.textrank_equal_mix_keywords):
+        for r in spark.read.parquet(f"{sf0001}/app_catalog.parquet").where("stat_date = 20240614 AND app_name IS NOT NULL").collect():
+            titles[r["pak_id"]].update(w for w in r["app_name"].split(" ") if w)
+    got = defaultdict(list)
+    for r in keywords(spark, sf0001).collect():
+        got[r["pak_id"]].append((r["rank"], r["word"], r["score"]))
+    checked = 0
+    # Items with several descriptions mix their graphs; the others are checked.
+    for pak, edges in links.items():
+        if pak in repeated or len({rank for rank, _, _ in got[pak]}) < len(got[pak]):
+            continue
+        nodes = {src for src, _ in edges} | titles[pak]  # a title of one word may be without links
+        scores = dict.fromkeys(nodes, 1.0)
+        for _ in range(20):
+            new = dict.fromkeys(nodes, 0.15 / len(nodes))
+            for (src, dst), weight in edges.items():
+                new[dst] += 0.85 * scores[src] * weight
+            delta, scores = max(abs(new[w] - scores[w]) for w in nodes), new
+            if delta <= 1e-4:
+                break
+        top = sorted(nodes, key=lambda w: (-_rank_key(scores[w]), w))[:4]
+        assert [(rank, word) for rank, word, _ in sorted(got[pak])] == list(enumerate(top, 1))
+        assert [score for _, _, score in sorted(got[pak])] == pytest.approx([scores[w] for w in top], rel=1e-9, abs=1e-6)
+        checked += 1
+    assert checked > 10
+
+
 def test_keyword_vector_sums_add_the_keywords_vectors(spark, sf0001):
     texts = defaultdict(set)
     for r in spark.read.parquet(f"{sf0001}/tagged_text.parquet").where("pos_text IS NOT NULL").collect():
@@ -170,6 +219,14 @@ def test_approximate_distinct_counts_within_bound(spark, sf001):
         assert abs(got[k] - n) <= max(2, 0.05 * n), k
 
 
+def test_approximate_items_by_day_and_segment_within_bound(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/action_log.parquet")
+    events = I.action_interactions(log, spark.read.parquet(f"{sf001}/app_catalog.parquet"), 20240614, 1, history_bound=False, keep_day=True)
+    exact = {(r["stat_date"], r["segment"]): r["n"] for r in events.groupBy("stat_date", "segment").agg(F.countDistinct("item").alias("n")).collect()}
+    got = {(r["stat_date"], r["segment"]): r["distinct_items"] for r in jobs.approx_distinct_items_by_segment(spark, sf001).collect()}
+    assert set(got) == set(exact) and all(abs(got[k] - n) <= max(2, 0.05 * n) for k, n in exact.items())
+
+
 # ---------------------------------------------------------------- embeddings
 def test_item_embeddings_cover_the_vocabulary(spark, sf001):
     vocab = jobs.action_interactions(spark, sf001).groupBy("item").count().where("count >= 5")
@@ -203,6 +260,40 @@ def test_daily_action_job_lists_same_segment_vocabulary(spark, sf0001):
     assert again == len(rows)
 
 
+@pytest.mark.parametrize("job, interactions", [
+    (jobs.daily_similar_by_install, jobs.install_interactions), (jobs.daily_similar_by_detail_view, jobs.detail_view_interactions)])
+def test_daily_client_jobs_list_same_segment_vocabulary(spark, sf001, job, interactions):
+    vocab = defaultdict(set)
+    for r in interactions(spark, sf001).groupBy("segment", "item").count().where("count >= 5").collect():
+        vocab[r["segment"]].add(r["item"])
+    rows = job(spark, sf001).collect()
+    assert len(rows) == sum(map(len, vocab.values())) > 0
+    for r in rows:
+        sims = r["simitems"].split(",") if r["simitems"] else []
+        assert any(r["items"] in items and len(sims) == min(10, len(items) - 1) and set(sims) < items for items in vocab.values())
+        assert r["items"] not in sims and r["stat_date"] == 20240614
+
+
+@pytest.mark.parametrize("source", ["outer_game", "inner_store", "inner_game"])
+def test_scored_jobs_number_names_by_frequency(spark, sf001, source):
+    family, rule, segment, what = B.SCORED_SOURCES[source]
+    table = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("action_log", "app_catalog", "event_log", "application", "package_map")}
+    if family == "action":
+        events = I.action_interactions(table["action_log"], table["app_catalog"], 20240614, what, keyed_by="app_name", segment_rule=rule, segments=(segment,))
+    else:
+        events = I.client_interactions(table["event_log"], table["application"], table["package_map"], 20240614, 7, what, keyed_by="fname", segments=(segment,))
+    counts = {r["item"]: r["count"] for r in events.groupBy("item").count().where("count >= 5").collect()}
+    rows = sorted(getattr(jobs, f"scored_similar_{source}")(spark, sf001).collect(), key=lambda r: r["id"])
+    assert [r["id"] for r in rows] == list(range(len(counts))) and {r["app_package"] for r in rows} == set(counts)
+    frequencies = [counts[r["app_package"]] for r in rows]
+    assert frequencies == sorted(frequencies, reverse=True)
+    for r in rows:
+        sims = [p.rsplit(":", 1) for p in r["sim_apps"].split(", ") if p]
+        scores = [float(score) for _, score in sims]
+        assert len(sims) == min(10, len(counts) - 1) and {name for name, _ in sims} <= set(counts) - {r["app_package"]}
+        assert scores == sorted(scores, reverse=True) and all(abs(x) <= 1 for x in scores)
+
+
 def test_keyword_similar_apps_match_brute_force(spark, sf0001):
     cat = {}
     for r in spark.read.parquet(f"{sf0001}/app_catalog.parquet").where(
