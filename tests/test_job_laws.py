@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from itemsim import jobs
 from itemsim.operators import interactions as I
+from itemsim.operators.embedding import TrainerSettings, train_by_segment
 from itemsim.plans import behaviour as B
 
 
@@ -238,6 +239,19 @@ def test_item_embeddings_cover_the_vocabulary(spark, sf001):
         assert any(x != 0 for x in r["vector"])
 
 
+def test_training_in_one_task_is_repeatable(spark, sf001):
+    """Equal vectors from run to run, and for a segment also without the other one."""
+    settings = TrainerSettings(partitions=1)
+    events = jobs.action_interactions(spark, sf001)
+
+    def vectors(events, segments=("app", "game")):
+        trained = train_by_segment(B.trainable(events, settings, ("segment",)), settings, segments).where("segment = 'app'")
+        return {r["item"]: r["vector"] for r in trained.collect()}
+
+    first = vectors(events)
+    assert first and first == vectors(events.repartition(5)) == vectors(events.where("segment = 'app'"), ("app",))
+
+
 def test_segment_embeddings_follow_segment_vocabularies(spark, sf001):
     vocab = {(r["segment"], r["item"]) for r in jobs.item_vocabulary(spark, sf001).collect()}
     got = {(r["segment"], r["item"]) for r in jobs.train_segment_embeddings(spark, sf001).collect()}
