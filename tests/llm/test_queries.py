@@ -69,6 +69,15 @@ def test_near_duplicates_with_null_and_repeated_ids(spark):
     assert collections.Counter((r.doc_id, r.component_id) for r in found.collect()) == collections.Counter((i, least) for i, _, least in rows)
 
 
+def test_filter_passes_every_key_and_few_others(spark):
+    from itemsim.llm.graphs import passing
+
+    keys = spark.range(0, 20_000, 7).selectExpr("id - 5000 as id")
+    found = passing(spark.range(-5000, 15_000), keys, "id").where("passes").collect()
+    wanted = {r.id for r in keys.collect()}
+    assert wanted <= {r.id for r in found} and len(found) < len(wanted) + 20
+
+
 def test_similar_embeddings(spark, folder):
     same(queries.similar_embeddings(spark, folder), brute.similar_vectors(pq.read_table(f"{folder}/embeddings.parquet").to_pylist()))
 
