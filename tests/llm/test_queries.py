@@ -97,14 +97,19 @@ def test_personal_data(spark, folder, docs):
     same(queries.personal_data(spark, folder), expected, ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256"])
 
 
-def test_personal_data_of_every_kind_is_learnt_from_few_formats(spark, monkeypatch):
-    monkeypatch.setattr(pii, "TRAINING_SPANS", 1600)
+def test_personal_data_of_every_kind_is_learnt_from_few_formats(spark):
     # Made-up personal data, and a number that only looks like it.
     texts = ["mail a.b@example.com now", "from 10.0.0.1 now", "card 4111 1111 1111 1111 now", "call +1 555 010 0199 now", *["paid 2024 1000 2000 now"] * 6]
     docs = spark.createDataFrame([(i, texts[i % 10]) for i in range(6000)], "doc_id long, text string")
     assert set(pii.train(docs)[1]) == set(pii.KINDS)
 
 
+def test_personal_data_is_learnt_from_every_span(spark):
+    # Made-up card numbers; each could be a card or a phone number, and one in ten has the right check digit of a card.
+    docs = spark.range(40_000).selectExpr("id as doc_id", "if(id % 10 = 0, 'card 4111 1111 1111 1111 now', 'paid 2024 1000 2000 now') as text")
+    assert pii.train(docs)[0].start == pytest.approx(np.log(1 / 19), abs=0.05)
+
+
 def test_redacted_texts_name_the_kinds(spark):
     # Made-up spans; those of the last text overlap.
     rows = [("é a@b.org, 1.2.3.4", [("ip", 11, 18, True), ("email", 2, 9, True)]), ("none", []), (None, []), ("", []), ("x 12345678 y", [("card", 2, 8, True), ("phone", 4, 10, False)])]
