@@ -58,3 +58,10 @@ def test_mix_normalisation():
     assert R.normalise_mix({"u": 1, "p": 3, "s": 0, "i": -1}) == {"u": 0.25, "p": 0.75}
     with pytest.raises(ValueError):
         R.normalise_mix({"u": 0})
+
+
+def test_documents_keep_their_words_when_worked_on_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(R, "TOKENS_AT_ONCE", 7)
+    docs = spark.createDataFrame([(i, [f"a{i}", f"b{i}"] * (i % 4)) for i in range(40)], "doc int, nouns array<string>").coalesce(1)
+    found = {(r.doc, r.word) for r in R.textrank(docs, {"u": 1}).collect()}
+    assert found == {(i, f"{name}{i}") for i in range(40) if i % 4 for name in "ab"}
