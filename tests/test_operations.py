@@ -282,3 +282,21 @@ def test_a_row_whose_missing_day_is_corrected_leaves_the_quarantine(spark):
     assert ingest("first", [dated, undated]) == (1, 2)
     assert ingest("first", [dated, dated]) == (2, 1)
     assert ingest("first", [dated, dated]) == (2, 1)
+
+
+def test_score_blocks_take_little_memory_beside_the_vectors():
+    import tracemalloc
+
+    import numpy as np
+    import pandas as pd
+
+    from itemsim.operators import neighbors
+
+    rows = pd.DataFrame({"_key": [f"i{i}" for i in range(neighbors.MAX_BLOCK_ROWS)]})
+    rows["_label"], rows["_vec"] = rows["_key"], list(np.random.default_rng(1).normal(size=(len(rows), 32)))
+    score = neighbors._kernel(10, 1, True, 6)
+    tracemalloc.start()
+    found = score((0,), rows, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 10 * len(rows) and peak < 100e6
