@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemsim.operators.neighbors import rank_key
+from itemsim.operators.ranking import position_index
 
 BASKET_ITEMS = 256
+#: More than the users of any item.
+USERS = 1 << 36
 
 
 def shared_users(used: DataFrame, by: Sequence[str] = ("segment",), basket: int = BASKET_ITEMS) -> DataFrame:
@@ -50,11 +53,14 @@ def co_used_neighbours(used: DataFrame, k: int = 10, by: Sequence[str] = ("segme
     if k <= 0 or basket <= 0:
         raise ValueError("k and basket must be positive")
     users = used.groupBy(*by, "item").agg(F.count(F.lit(1)).alias("users"))
-    pairs = shared_users(used, by, basket)
-    for side in ("a", "b"):
-        pairs = pairs.join(users.select(*by, F.col("item").alias(side), F.col("users").alias(f"users_{side}")), [*by, side])
-    score = F.col("shared_users") / F.sqrt(F.col("users_a") * F.col("users_b"))
-    ways = F.explode(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("neighbor")), F.struct(F.col("b").alias("item"), F.col("a").alias("neighbor"))))
+    # Pairs are many: each item goes through them as one number, made of its place in text order and its users.
+    coded = position_index(users, ["item"], by, "place").select(*by, "item", (F.col("place") * USERS + F.col("users")).alias("code")).checkpoint()
+    pairs = shared_users(used.join(coded, [*by, "item"]).select(*by, "user", F.col("code").alias("item")), by, basket)
+    score = F.col("shared_users") / F.sqrt(F.col("a") % USERS * (F.col("b") % USERS))
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
     both = pairs.select(*by, "shared_users", score.alias("score"), ways.alias("w")).select(*by, "w.*", "shared_users", "score")
-    order = Window.partitionBy(*by, "item").orderBy(rank_key(F.col("score")).desc(), "neighbor")
-    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= int(k)).select(*by, "item", "rank", "neighbor", "shared_users", "score")
+    order = Window.partitionBy(*by, "a").orderBy(rank_key(F.col("score")).desc(), "b")
+    best = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= int(k))
+    for code, name in (("a", "item"), ("b", "neighbor")):
+        best = best.join(coded.select(*by, F.col("code").alias(code), F.col("item").alias(name)), [*by, code])
+    return best.select(*by, "item", "rank", "neighbor", "shared_users", "score")
