@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from itemsim.llm import pii, quality, queries, token_store
+from itemsim.llm import embeddings, pii, quality, queries, token_store
 
 spec = importlib.util.spec_from_file_location("brute", os.path.join(os.path.dirname(__file__), "brute.py"))
 brute = importlib.util.module_from_spec(spec)
@@ -82,6 +82,17 @@ def test_similar_embeddings(spark, folder):
     same(queries.similar_embeddings(spark, folder), brute.similar_vectors(pq.read_table(f"{folder}/embeddings.parquet").to_pylist()))
 
 
+def test_similar_embeddings_in_blocks(spark, folder, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 40)
+    same(queries.similar_embeddings(spark, folder), brute.similar_vectors(pq.read_table(f"{folder}/embeddings.parquet").to_pylist()))
+
+
+def test_embeddings_are_compared_without_copies_on_disk(spark):
+    classes = spark.createDataFrame([(i, 1, [1.0, float(i)]) for i in range(100)], "code long, n long, vector array<float>")
+    plan = embeddings._links(classes, 100, 0.9)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_url_rules(spark, folder):
     pages = pq.read_table(f"{folder}/pages.parquet").to_pylist()
     same(queries.judged_urls(spark, folder), [(p["page_id"], *brute.url_rule(p["url"], queries.URL_RULES)) for p in pages])
