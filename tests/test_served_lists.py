@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from itemsim.operators import cooccurrence
 from itemsim.operators.cooccurrence import co_used_neighbours, shared_users
 from itemsim.plans import served
 
@@ -78,3 +79,17 @@ def test_recommendations_match_votes(spark):
                                    spark.createDataFrame([(i, n, 20240600 + d) for i, n, d in lists], "items string, simitems string, stat_date long"),
                                    spark.createDataFrame(members, "segment string, item string"), 20240607, 3)
     assert {tuple(x) for x in found.collect()} == want
+
+
+def test_co_used_neighbours_write_no_pairs(spark):
+    """Every two of 600 items share a user, but only the best neighbours leave the tasks that count."""
+    used = spark.createDataFrame([("app", "all", f"i{i:03}") for i in range(600)], "segment string, user string, item string")
+    coded = cooccurrence._coded(used, ["segment"])
+    assert cooccurrence._shared(used, coded, ["segment"], 256, 4).count() == 600 * 4
+
+
+def test_co_used_neighbours_of_an_item_that_all_have(spark, monkeypatch):
+    used = spark.createDataFrame(sorted(baskets() | {("app", f"u{u}", "i0") for u in range(40)}), "segment string, user string, item string")
+    want = set(map(tuple, co_used_neighbours(used, 4).collect()))
+    monkeypatch.setattr(cooccurrence, "TASK_ITEMS", 20)
+    assert set(map(tuple, co_used_neighbours(used, 4).collect())) == want
