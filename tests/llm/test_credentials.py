@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from itemsim.llm import credentials, queries
 
@@ -57,6 +58,21 @@ def test_field_finds_secrets_that_the_patterns_miss(spark):
     assert (min(s.start for s in other), max(s.end for s in other)) == (text.index("f3ef"), text.index('" of'))
 
 
+def test_every_token_of_every_text_is_tagged(spark, monkeypatch):
+    """A field that takes each token for a secret returns them all, short and plain ones included."""
+    chain = credentials.Chain.untrained()
+    chain.moves[:, credentials.BEGIN] = 1
+    every = ["an ordinary word, é_1!", None, "  x\u2003y\n", "", "a" * 20 + " hidden", "-"]
+    docs = spark.createDataFrame(list(enumerate(every)), "doc_id long, text string").coalesce(1)
+    want = [[m.span() for m in re.finditer(r"\w+|[^\w\s]", t or "")] for t in every]
+    for size in (1 << 19, 3):
+        monkeypatch.setattr(credentials, "CHARACTERS_AT_ONCE", size)
+        monkeypatch.setattr(credentials, "TOKENS_AT_ONCE", size)
+        found = [credentials._tagged(some, chain) for some in credentials._together(pa.array(every))]
+        assert [[(s["start"], s["end"]) for s in spans] for some in found for spans in some] == want
+    assert [[(s.start, s.end) for s in r.secrets] for r in credentials.tag(docs, chain).orderBy("doc_id").collect()] == want
+
+
 def test_decoding_equals_the_best_of_all_tag_sequences():
     r = np.random.default_rng(1)
     chain = credentials.Chain.untrained()
