@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from itemsim.session import checkpoint_root
 from itemsim.sources.partitions import scan_snapshot
 
+#: Rows of users' histories whose votes one task gathers.
+HISTORY_ROWS = 1 << 17
+
 
 def next_item_trials(events: DataFrame) -> DataFrame:
     """``(segment, stat_date, query, item)``: each item that a user takes up, and the one before it.
@@ -60,12 +64,17 @@ def recommendations(history: DataFrame, lists: DataFrame, members: DataFrame, as
     """
     if k <= 0:
         raise ValueError("k must be positive")
-    has = history.select("segment", "user", "item").distinct()
+    spark = history.sparkSession
+    checkpoint_root(spark)
+    has = history.select("segment", "user", "item").distinct().checkpoint()
     near = F.posexplode(F.array_remove(F.split("simitems", ","), "")).alias("place", "near")
     served = scan_snapshot(lists, as_of).select(F.col("items").alias("item"), near).groupBy("item", "near").agg(F.min("place").alias("place"))
     served = served.join(members.select("segment", F.col("item").alias("near")).distinct(), "near")
-    votes = (has.join(served, ["segment", "item"]).groupBy("segment", "user", F.col("near").alias("item"))
-             .agg(F.count(F.lit(1)).alias("support"), F.min("place").alias("place")))
-    new = votes.join(has.select("user", "item").distinct(), ["user", "item"], "left_anti")
+    # A history brings many times its rows in votes, so these are dealt to as many tasks as it needs, before any task gathers them.
+    tasks = max(spark.sparkContext.defaultParallelism, has.count() // HISTORY_ROWS)
+    votes = (has.join(served, ["segment", "item"]).select("segment", "user", F.col("near").alias("item"), "place").repartition(tasks, "user", "item")
+             .groupBy("segment", "user", "item").agg(F.count(F.lit(1)).alias("support"), F.min("place").alias("place")))
+    new = (votes.join(has.select("user", "item").repartition(tasks, "user", "item"), ["user", "item"], "left_anti")
+           .repartition(tasks, "segment", "user"))
     order = Window.partitionBy("segment", "user").orderBy(F.desc("support"), "place", "item")
     return new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= int(k)).select("segment", "user", "rank", "item", "support")

@@ -81,6 +81,16 @@ def test_recommendations_match_votes(spark):
     assert {tuple(x) for x in found.collect()} == want
 
 
+def test_recommendations_are_dealt_to_more_tasks_as_histories_grow(spark, monkeypatch):
+    monkeypatch.setattr(served, "HISTORY_ROWS", 2)
+    history = [("app", f"u{u}", f"i{i}") for u in range(30) for i in range(4)]
+    found = served.recommendations(spark.createDataFrame(history, "segment string, user string, item string"),
+                                   spark.createDataFrame([("i1", "i2,i7", 20240607), ("i2", "i7,i8", 20240607)], "items string, simitems string, stat_date long"),
+                                   spark.createDataFrame([("app", f"i{i}") for i in range(9)], "segment string, item string"), 20240607, 3)
+    assert found.rdd.getNumPartitions() == len(history) // 2
+    assert {tuple(r) for r in found.collect()} == {("app", f"u{u}", *r) for u in range(30) for r in ((1, "i7", 2), (2, "i8", 1))}
+
+
 def test_co_used_neighbours_write_no_pairs(spark):
     """Every two of 600 items share a user, but only the best neighbours leave the tasks that count."""
     used = spark.createDataFrame([("app", "all", f"i{i:03}") for i in range(600)], "segment string, user string, item string")
