@@ -29,3 +29,15 @@ def test_ranks_take_any_run_of_white_space(spark):
     (row,) = spark.range(1).select(token_ids(F.lit(text), f"{path}.tiktoken", 2).alias("ids")).collect()
     ids = Tokenizer.from_file(f"{path}.json").encode(text, add_special_tokens=False).ids + [2]
     assert row.ids == struct.pack(f"<{len(ids)}I", *ids)
+
+
+def test_ids_stay_with_their_texts_when_they_leave_in_parts(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    monkeypatch.setattr("itemsim.llm.tokens.TEXTS_AT_ONCE", 3)
+    texts = [None, *(f"text {n} " * (n % 4) for n in range(20))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string").coalesce(1).select("n", token_ids(F.col("text"), f"{path}.tiktoken", 2).alias("ids")).collect()
+    whole = Tokenizer.from_file(f"{path}.json")
+    for row in rows:
+        ids = whole.encode(texts[row.n] or "", add_special_tokens=False).ids + [2]
+        assert row.ids == struct.pack(f"<{len(ids)}I", *ids)
+    assert len(rows) == len(texts)
